@@ -17,7 +17,10 @@ def _col(c) -> Column:
 
 
 def round_half_even(x, places: int = 2) -> Column:
-    """Round a double to ``places`` decimals, ties to even, on its binary value."""
+    """Round a double to ``places`` decimals: scale, then round ties to even.
+
+    This is NumPy's rule: 2.675 scales to exactly 267.5 and gives 2.68.
+    """
     scale = 10 ** places
     return F.rint(_col(x) * scale) / scale
 
