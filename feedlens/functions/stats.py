@@ -31,9 +31,13 @@ def t_two_sided_p(t: Column, df: Column) -> Column:
 
 
 def normal_two_sided_p(z: Column) -> Column:
-    """P(|Z| > |z|) for a standard normal: ``erfc(|z| / sqrt 2)``, capped at 1."""
+    """Two-sided normal p for a statistic folded to the upper side: ``erfc(z / sqrt 2)``.
+
+    A rank statistic with continuity correction can fall just below 0; its p
+    is then capped at 1.
+    """
     ok = z.isNotNull() & ~F.isnan(z)
-    p = _reflect_double(_ERF, "erfc", F.abs(z) / F.sqrt(F.lit(2.0)))
+    p = _reflect_double(_ERF, "erfc", z / F.sqrt(F.lit(2.0)))
     return F.when(ok, F.least(F.lit(1.0), p))
 
 
