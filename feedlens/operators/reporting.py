@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.literals import literal_rows
 from feedlens.functions.text import count_text, decimal_text, percent_change_text
 from feedlens.functions.time import as_date, date_lit, on_days
 
@@ -152,7 +153,8 @@ def day_over_day(kpis_long: DataFrame, as_of) -> DataFrame:
     spark = kpis_long.sparkSession
     report_day = as_date(as_of) - dt.timedelta(days=1)
     previous_day = report_day - dt.timedelta(days=1)
-    catalogue = spark.createDataFrame(KPIS, "pos int, kpi string, is_count boolean")
+    catalogue = literal_rows(spark, KPIS, [("pos", "int"), ("kpi", "string"),
+                                           ("is_count", "boolean")])
     pair = (kpis_long.where(F.col("day").isin(report_day, previous_day))
             .groupBy("kpi")
             .agg(F.max(F.when(F.col("day") == date_lit(report_day), F.col("value"))).alias("v"),
@@ -170,7 +172,8 @@ def digest(changes: DataFrame, as_of) -> DataFrame:
     """One row: the report day and the eleven-line report text."""
     spark = changes.sparkSession
     report_day = as_date(as_of) - dt.timedelta(days=1)
-    layout = spark.createDataFrame(DIGEST_LINES, "line int, kpi string, label string")
+    layout = literal_rows(spark, DIGEST_LINES, [("line", "int"), ("kpi", "string"),
+                                                ("label", "string")])
     counts = {name for _, name, is_count in KPIS if is_count}
     value_text = (F.when(F.col("kpi").isin(*counts), count_text("value"))
                   .when(F.col("value").isNull(), F.lit("n/a"))

@@ -28,10 +28,12 @@ the phase always comes from the time-of-day label, never from row counts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.literals import literal_rows
 from feedlens.functions.text import count_text, decimal_text, percent_change_text
 from feedlens.functions.time import as_timestamp, floor_to_minutes, hm_label, ntz_lit
 
@@ -55,8 +57,7 @@ def check_bounds(as_of, grain_minutes: int = 15, lookback_days: int = 30):
 def checks_frame(spark: SparkSession, checks: list) -> DataFrame:
     """One row per check time, as ``timestamp_ntz``."""
     rows = [(as_timestamp(c).isoformat(sep=" "),) for c in checks]
-    return spark.createDataFrame(rows, "as_of string").select(
-        F.col("as_of").cast("timestamp_ntz").alias(CHECK))
+    return literal_rows(spark, rows, [(CHECK, "timestamp_ntz")])
 
 
 def bucket_counts(feed: DataFrame, start, end, grain_minutes: int = 15,
@@ -129,8 +130,8 @@ def to_metric_rows(series: DataFrame, metrics=METRICS) -> DataFrame:
         CHECK, "metric", "ts", "date", "hm", "value")
 
 
-def decompose(long: DataFrame, period: int = 96) -> DataFrame:
-    """Trend, seasonal factor and residual per (as_of, metric, ts)."""
+def with_trend(long: DataFrame, period: int = 96) -> DataFrame:
+    """Rows with the centred moving-average trend of their series."""
     keys = [CHECK, "metric"]
     half = period // 2
     ordered = Window.partitionBy(*keys).orderBy("ts")
@@ -145,19 +146,37 @@ def decompose(long: DataFrame, period: int = 96) -> DataFrame:
         lo, hi = F.lag(v, half).over(ordered), F.lead(v, half).over(ordered)
         total = total - 0.5 * (F.coalesce(lo, F.lit(0.0)) + F.coalesce(hi, F.lit(0.0)))
         weight = weight - 0.5 * (lo.isNotNull().cast("double") + hi.isNotNull().cast("double"))
-    with_trend = long.select(*long.columns, pos.alias("_pos"), n.alias("_n"),
-                             total.alias("_sum"), weight.alias("_w"))
+    staged = long.select(*long.columns, pos.alias("_pos"), n.alias("_n"),
+                         total.alias("_sum"), weight.alias("_w"))
     inner = ((F.col("_pos") > half) & (F.col("_pos") <= F.col("_n") - half)
              & (F.col("_n") >= 2 * period) & (F.col("_w") > 0))
-    with_trend = with_trend.withColumn("trend", F.when(inner, F.col("_sum") / F.col("_w")))
+    return staged.select(*long.columns, F.when(inner, F.col("_sum") / F.col("_w")).alias("trend"))
+
+
+def slot_factors(trended: DataFrame) -> DataFrame:
+    """Seasonal factor per (as_of, metric, hm): mean ratio to trend, scaled to average 1."""
+    keys = [CHECK, "metric"]
+    v = F.col("value")
     ratio = F.when(v.isNotNull() & F.col("trend").isNotNull() & (F.col("trend") != 0),
                    v / F.col("trend"))
-    slots = (with_trend.groupBy(*keys, "hm").agg(F.avg(ratio).alias("_m")))
-    slots = slots.withColumn("seasonal",
-                             F.col("_m") / F.avg("_m").over(Window.partitionBy(*keys)))
-    out = with_trend.join(slots.select(*keys, "hm", "seasonal"), keys + ["hm"], "left")
+    slots = trended.groupBy(*keys, "hm").agg(F.avg(ratio).alias("_m"))
+    return slots.select(*keys, "hm", (F.col("_m") / F.avg("_m").over(Window.partitionBy(*keys)))
+                        .alias("seasonal"))
+
+
+def with_factors(trended: DataFrame, factors: DataFrame) -> DataFrame:
+    """Trend, seasonal factor and residual per row."""
+    keys = [CHECK, "metric"]
+    out = trended.join(factors, keys + ["hm"], "left")
     return out.select(*keys, "ts", "date", "hm", "value", "trend", "seasonal",
-                      F.try_divide(v, F.col("trend") * F.col("seasonal")).alias("resid"))
+                      F.try_divide(F.col("value"), F.col("trend") * F.col("seasonal"))
+                      .alias("resid"))
+
+
+def decompose(long: DataFrame, period: int = 96) -> DataFrame:
+    """Trend, seasonal factor and residual per (as_of, metric, ts)."""
+    trended = with_trend(long, period)
+    return with_factors(trended, slot_factors(trended))
 
 
 def seasonal_profile(parts: DataFrame) -> DataFrame:
@@ -165,7 +184,25 @@ def seasonal_profile(parts: DataFrame) -> DataFrame:
     return parts.groupBy(CHECK, "metric", "hm").agg(F.median("seasonal").alias("factor"))
 
 
-def forecast(parts: DataFrame, profile: DataFrame, level_fallback: bool = False) -> DataFrame:
+def fit_levels(parts: DataFrame) -> DataFrame:
+    """Per (as_of, metric): today's and the latest trend, yesterday's trend, residual spread.
+
+    One aggregate serves both the forecast level and the band width.
+    """
+    keys = [CHECK, "metric"]
+    today = F.col("date") == F.to_date(CHECK)
+    yesterday = F.col("date") == F.date_sub(F.to_date(CHECK), 1)
+    return parts.groupBy(*keys).agg(
+        F.avg(F.when(today, F.col("trend"))).alias("today_level"),
+        F.max_by(F.col("trend"), F.when(F.col("trend").isNotNull(), F.col("ts")))
+        .alias("latest_level"),
+        F.avg(F.when(yesterday, F.col("trend"))).alias("yesterday_level"),
+        F.percentile(F.col("resid"), F.array(F.lit(0.1), F.lit(0.9))).alias("_p")
+    ).select(*keys, "today_level", "latest_level", "yesterday_level",
+             (F.col("_p")[1] - F.col("_p")[0]).alias("spread"))
+
+
+def forecast(levels: DataFrame, profile: DataFrame, level_fallback: bool = False) -> DataFrame:
     """Factor x mean trend of the check's day, per slot.
 
     Without ``level_fallback`` there is no forecast until the check's day has
@@ -173,11 +210,8 @@ def forecast(parts: DataFrame, profile: DataFrame, level_fallback: bool = False)
     value stands in.
     """
     keys = [CHECK, "metric"]
-    today = F.col("date") == F.to_date(CHECK)
-    levels = parts.groupBy(*keys).agg(
-        F.avg(F.when(today, F.col("trend"))).alias("_today"),
-        F.max_by(F.col("trend"), F.when(F.col("trend").isNotNull(), F.col("ts"))).alias("_latest"))
-    level = F.coalesce("_today", "_latest") if level_fallback else F.col("_today")
+    level = (F.coalesce("today_level", "latest_level") if level_fallback
+             else F.col("today_level"))
     out = profile.join(levels.select(*keys, level.alias("level")), keys, "left")
     prediction = F.col("factor") * F.col("level")
     return out.select(*keys, "hm", "factor", "level", prediction.alias("prediction"),
@@ -185,15 +219,10 @@ def forecast(parts: DataFrame, profile: DataFrame, level_fallback: bool = False)
                       .alias("status"))
 
 
-def forecast_band(parts: DataFrame, predictions: DataFrame) -> DataFrame:
+def forecast_band(levels: DataFrame, predictions: DataFrame) -> DataFrame:
     """Prediction +/- (P90 - P10 of residuals) x mean trend of the day before."""
     keys = [CHECK, "metric"]
-    yesterday = F.col("date") == F.date_sub(F.to_date(CHECK), 1)
-    spread = parts.groupBy(*keys).agg(
-        F.percentile(F.col("resid"), F.array(F.lit(0.1), F.lit(0.9))).alias("_p"),
-        F.avg(F.when(yesterday, F.col("trend"))).alias("_level"))
-    half = spread.select(*keys, ((F.col("_p")[1] - F.col("_p")[0]) * F.col("_level"))
-                         .alias("half_width"))
+    half = levels.select(*keys, (F.col("spread") * F.col("yesterday_level")).alias("half_width"))
     out = predictions.join(half, keys, "left")
     return out.select(*keys, "hm", "prediction", "half_width",
                       (F.col("prediction") - F.col("half_width")).alias("pred_low"),
@@ -266,18 +295,60 @@ def chart_data(long: DataFrame, band: DataFrame) -> DataFrame:
 
 
 class Fit:
-    """All stages of one monitoring run, sharing one bucket scan."""
+    """All stages of one monitoring run, sharing one bucket scan.
+
+    Stages are built on first use, so a job that needs only the series does
+    not pay for analysing the whole model.
+    """
 
     def __init__(self, feed: DataFrame, checks: list, grain_minutes: int = 15,
                  lookback_days: int = 30, level_fallback: bool = False,
                  approx_users: bool = False):
         if 1440 % grain_minutes:
             raise ValueError("grain must divide a day")
+        self.feed, self.checks = feed, list(checks)
+        self.grain, self.lookback = grain_minutes, lookback_days
+        self.level_fallback, self.approx_users = level_fallback, approx_users
         self.period = 1440 // grain_minutes
-        self.series = metric_series(feed, checks, grain_minutes, lookback_days, approx_users)
-        self.long = to_metric_rows(self.series)
-        self.parts = decompose(self.long, self.period)
-        self.profile = seasonal_profile(self.parts)
-        self.forecast = forecast(self.parts, self.profile, level_fallback)
-        self.band = forecast_band(self.parts, self.forecast)
-        self.alerts = detect_alerts(self.long, self.band)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        return metric_series(self.feed, self.checks, self.grain, self.lookback,
+                             self.approx_users)
+
+    @cached_property
+    def long(self) -> DataFrame:
+        return to_metric_rows(self.series)
+
+    @cached_property
+    def trended(self) -> DataFrame:
+        return with_trend(self.long, self.period)
+
+    @cached_property
+    def factors(self) -> DataFrame:
+        return slot_factors(self.trended)
+
+    @cached_property
+    def parts(self) -> DataFrame:
+        return with_factors(self.trended, self.factors)
+
+    @cached_property
+    def profile(self) -> DataFrame:
+        """The slot factor is constant within a slot, so it is its own median."""
+        return self.factors.withColumnRenamed("seasonal", "factor")
+
+    @cached_property
+    def levels(self) -> DataFrame:
+        return fit_levels(self.parts)
+
+    @cached_property
+    def forecast(self) -> DataFrame:
+        return forecast(self.levels, self.profile, self.level_fallback)
+
+    @cached_property
+    def band(self) -> DataFrame:
+        return forecast_band(self.levels, self.forecast)
+
+    @cached_property
+    def alerts(self) -> DataFrame:
+        return detect_alerts(self.long, self.band)
