@@ -226,37 +226,38 @@ def histogram(values: DataFrame, value: str, bins="auto", groups=(1, 2),
     with count 0.
     """
     pooled = values.where(F.col(value).isNotNull() & F.col(group).isin(*groups))
-    stats = pooled.agg(F.min(value).alias("lo"), F.max(value).alias("hi"),
-                       F.count(F.lit(1)).alias("n"))
     span = F.col("hi") - F.col("lo")
     if bins == "auto":
-        quart = exact_quantiles(pooled, value, [0.25, 0.75]).select(
-            (F.col("q1") - F.col("q0")).alias("iqr"))
-        iqr = quart.select("iqr").scalar()
+        # One exact pass gives the extremes, the quartiles and the count.
+        stats = exact_quantiles(pooled, value, [0.0, 0.25, 0.75, 1.0]).select(
+            F.col("q0").alias("lo"), F.col("q3").alias("hi"), "n",
+            (F.col("q2") - F.col("q1")).alias("iqr"))
         n = F.col("n").cast("double")
         sturges = span / (F.log2(n) + 1.0)
         sqrt_rule = span / F.sqrt(n)
-        fd = 2.0 * iqr * F.pow(n, -1.0 / 3.0)
+        fd = 2.0 * F.col("iqr") * F.pow(n, -1.0 / 3.0)
         width = F.least(F.greatest(fd, sqrt_rule / 2.0), sturges)
         k = F.when((width == 0) | (span == 0), F.lit(1)).otherwise(
             F.ceil(span / width).cast("int"))
     else:
+        stats = pooled.agg(F.min(value).alias("lo"), F.max(value).alias("hi"))
         k = F.when(span == 0, F.lit(1)).otherwise(F.lit(int(bins)))
-    edges = stats.select("lo", "hi", k.alias("k"))
-    e = edges.select(F.struct("lo", "hi", "k").alias("e")).scalar()
-    lo, hi, kk = e["lo"], e["hi"], e["k"]
+    # The edges are one row; each branch attaches them once as a column.
+    edges = stats.select(F.struct("lo", "hi", k.alias("k")).alias("e")).scalar()
+    lo, hi, kk = F.col("_e.lo"), F.col("_e.hi"), F.col("_e.k")
     raw_bin = F.floor((F.col(value) - lo) / (hi - lo) * kk).cast("int")
-    binned = pooled.select(group, F.when(hi == lo, F.lit(0))
-                           .otherwise(F.least(raw_bin, kk - 1)).alias("bin"))
+    binned = pooled.select(group, value, edges.alias("_e")).select(
+        group, F.when(hi == lo, F.lit(0)).otherwise(F.least(raw_bin, kk - 1)).alias("bin"))
     counts = binned.groupBy(group, "bin").agg(F.count(F.lit(1)).alias(count_name))
-    grid = edges.select(
-        F.explode(F.array(*[F.lit(g) for g in groups])).alias(group),
-        F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin"), "lo", "hi", "k")
-    width_col = (F.col("hi") - F.col("lo")) / F.col("k")
+    spark = values.sparkSession
+    grid = spark.range(1, numPartitions=1).select(edges.alias("_e")).select(
+        "_e", F.explode(F.array(*[F.lit(g) for g in groups])).alias(group)).select(
+        "_e", group, F.explode(F.sequence(F.lit(0), kk - 1)).alias("bin"))
+    width_col = (hi - lo) / kk
     return (grid.join(counts, [group, "bin"], "left")
             .select(F.col(group).cast("int").alias(group), F.col("bin").cast("int"),
-                    (F.col("lo") + F.col("bin") * width_col).alias("lower"),
-                    (F.col("lo") + (F.col("bin") + 1) * width_col).alias("upper"),
+                    (lo + F.col("bin") * width_col).alias("lower"),
+                    (lo + (F.col("bin") + 1) * width_col).alias("upper"),
                     F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)))
 
 

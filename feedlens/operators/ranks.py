@@ -73,8 +73,8 @@ def distinct_values_below(df: DataFrame, value: str, by: list[str] | tuple = (),
               .drop("_bounds"))
     inside = Window.partitionBy(*by, RANGE).orderBy(value).rowsBetween(
         Window.unboundedPreceding, -1)
-    for n in names:
-        ranged = ranged.withColumn(f"{n}_in", F.coalesce(F.sum(n).over(inside), F.lit(0)))
+    ranged = ranged.select(*ranged.columns, *[
+        F.coalesce(F.sum(n).over(inside), F.lit(0)).alias(f"{n}_in") for n in names])
     totals = ranged.groupBy(*by, RANGE).agg(*[F.sum(n).alias(f"{n}_tot") for n in names])
     earlier = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*by, RANGE, *[
