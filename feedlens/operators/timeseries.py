@@ -95,21 +95,32 @@ def metric_series(feed: DataFrame, checks: list, grain_minutes: int = 15,
     ``ctr = likes / views * 100`` (NULL without views).  Late rows count by
     event time.
     """
-    spark = feed.sparkSession
     bounds = [check_bounds(c, grain_minutes, lookback_days) for c in checks]
     first = min(b[0] for b in bounds)
     last = max(b[1] for b in bounds)
     buckets = bucket_counts(feed, first, last, grain_minutes, approx_users)
-    frame = checks_frame(spark, checks)
+    return series_from_buckets(buckets, checks_frame(feed.sparkSession, checks),
+                               grain_minutes, lookback_days)
+
+
+def series_from_buckets(buckets: DataFrame, checks: DataFrame, grain_minutes: int = 15,
+                        lookback_days: int = 30) -> DataFrame:
+    """Gap-filled series per check from per-bucket counts.
+
+    ``buckets`` holds (ts, rows, users, views, likes) for non-empty buckets
+    and ``checks`` one ``as_of`` per check.  The bucket table is bounded by
+    the span of the checks' lookbacks over the grain, so it is broadcast.
+    """
     day = F.to_date(CHECK)
     start = F.date_sub(day, lookback_days).cast("timestamp_ntz")
     minute = F.floor((F.hour(CHECK) * 60 + F.minute(CHECK)) / grain_minutes) * grain_minutes
     open_start = F.timestamp_add("MINUTE", minute, day.cast("timestamp_ntz"))
     step = _grain_interval(grain_minutes)
-    grid = (frame.select(CHECK, start.alias("_start"), open_start.alias("_open"))
+    grid = (checks.select(CHECK, start.alias("_start"), open_start.alias("_open"))
             .where(F.col("_open") > F.col("_start"))
             .select(CHECK, F.explode(F.sequence("_start", F.col("_open") - step, step)).alias("ts")))
-    joined = grid.join(F.broadcast(buckets), "ts", "left")
+    joined = grid.join(F.broadcast(buckets.select("ts", "rows", "users", "views", "likes")),
+                       "ts", "left")
     first_row = Window.partitionBy(CHECK)
     trimmed = (joined.withColumn("_first", F.min(F.when(F.col("rows") > 0, F.col("ts")))
                                  .over(first_row))
@@ -301,19 +312,23 @@ class Fit:
     not pay for analysing the whole model.
     """
 
-    def __init__(self, feed: DataFrame, checks: list, grain_minutes: int = 15,
+    def __init__(self, feed: DataFrame | None, checks, grain_minutes: int = 15,
                  lookback_days: int = 30, level_fallback: bool = False,
-                 approx_users: bool = False):
+                 approx_users: bool = False, buckets: DataFrame | None = None):
+        """Fit from the raw ``feed`` and a list of check times, or from stored
+        per-bucket counts ``buckets`` and a DataFrame of checks."""
         if 1440 % grain_minutes:
             raise ValueError("grain must divide a day")
-        self.feed, self.checks = feed, list(checks)
+        self.feed, self.checks, self.buckets = feed, checks, buckets
         self.grain, self.lookback = grain_minutes, lookback_days
         self.level_fallback, self.approx_users = level_fallback, approx_users
         self.period = 1440 // grain_minutes
 
     @cached_property
     def series(self) -> DataFrame:
-        return metric_series(self.feed, self.checks, self.grain, self.lookback,
+        if self.buckets is not None:
+            return series_from_buckets(self.buckets, self.checks, self.grain, self.lookback)
+        return metric_series(self.feed, list(self.checks), self.grain, self.lookback,
                              self.approx_users)
 
     @cached_property

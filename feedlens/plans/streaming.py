@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import new_work_path
+from feedlens.streaming import alert_stream as als
 from feedlens.streaming import metric_stream as ms
 
 WATERMARK = "1 hour"
+ALERT_CHANNEL = "stream-alerts"
+SCORE_FROM = "2025-03-30 00:00:00"
+SCORE_UNTIL = "2025-03-31 00:00:00"
 
 
 def stream_metric_series(spark: SparkSession, tables_dir: str, work_path: str | None = None,
@@ -24,6 +28,18 @@ def stream_metric_series(spark: SparkSession, tables_dir: str, work_path: str |
     return ms.read_series_sink(spark, f"{work}/series")
 
 
+def stream_alerts(spark: SparkSession, tables_dir: str, outbox_path: str,
+                  work_path: str | None = None, channel: str = ALERT_CHANNEL,
+                  watermark: str = WATERMARK, score_from=SCORE_FROM,
+                  score_until=SCORE_UNTIL) -> DataFrame:
+    """Stream the feed, score each closed bucket of the scoring window when it
+    closes and deliver new alerts to the outbox; return the delivered rows."""
+    work = work_path or new_work_path(spark, "stream_alerts")
+    events = ms.read_feed_stream(spark, tables_dir, file_pattern="feed_actions.parquet")
+    return als.run_stream_alerts(spark, events, work, outbox_path, channel, watermark,
+                                 score_from, score_until)
+
+
 # Reference SQL (DuckDB): with every row on time, the stream's final output is
 # the batch series of the buckets that closed before the final watermark.
 STREAM_SERIES_SQL = """
@@ -41,3 +57,21 @@ WHERE ts + INTERVAL 15 MINUTE <= (SELECT max(time) FROM feed_actions) - INTERVAL
 
 def stream_series_sql(watermark: str = WATERMARK) -> str:
     return STREAM_SERIES_SQL.format(watermark=watermark)
+
+
+def stream_alerts_sql(channel: str = ALERT_CHANNEL, score_from=SCORE_FROM,
+                      score_until=SCORE_UNTIL) -> str:
+    """Batch equivalent of the alert stream for buckets that close before the
+    final watermark: the day's replayed checks with the level fallback,
+    delivered unless already in the outbox."""
+    import datetime as dt
+
+    from feedlens.functions.time import as_timestamp
+    from feedlens.plans import monitoring
+    start, end = as_timestamp(score_from), as_timestamp(score_until)
+    checks, t = [], start
+    while t < end:
+        t += dt.timedelta(minutes=monitoring.GRAIN)
+        checks.append(t)
+    messages = monitoring.monitoring_sql("mon_messages", checks, level_fallback=True)
+    return monitoring.ALERT_RUN_SQL.format(channel=channel, messages=messages)

@@ -29,15 +29,18 @@ def not_yet_delivered(candidates: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def deliver(spark: SparkSession, new_messages: DataFrame, outbox_path: str,
-            staging_path: str) -> DataFrame:
+            staging_path: str, replace_staging: bool = False) -> DataFrame:
     """Append new messages to the outbox at ``outbox_path`` and return them.
 
     The batch is first written to ``staging_path`` so the returned rows are
     exactly the ones appended, not a recomputation against the grown outbox.
+    ``replace_staging`` lets a replayed streaming batch rewrite its own
+    staging folder; the candidates were already checked against the outbox,
+    so a replay appends only what the first attempt did not.
     """
     (new_messages.select(*MESSAGE_COLUMNS)
      .withColumn("sent_at", F.localtimestamp())
-     .write.mode("errorifexists").parquet(staging_path))
+     .write.mode("overwrite" if replace_staging else "errorifexists").parquet(staging_path))
     batch = spark.read.schema(CHAT_OUTBOX).parquet(staging_path)
     batch.write.mode("append").parquet(outbox_path)
     return batch.select(*MESSAGE_COLUMNS)
