@@ -31,6 +31,13 @@ MESSAGE_MEASURES = ["messages_sent", "users_sent", "messages_received", "users_r
 SEGMENT_KEYS = ["event_date", "gender", "os", "age"]
 
 
+def _on_days(events: DataFrame, start_day, end_day) -> DataFrame:
+    """Events of ``[start_day, end_day]``, or all events when both are None."""
+    if start_day is None and end_day is None:
+        return events
+    return events.where(on_days("time", start_day, end_day))
+
+
 def daily_feed(feed: DataFrame, start_day, end_day) -> DataFrame:
     """Likes and views per (event_date, user_id, gender, age, os).
 
@@ -38,8 +45,7 @@ def daily_feed(feed: DataFrame, start_day, end_day) -> DataFrame:
     holding only other spellings still appears with zeros.  NULL dimensions
     form their own tuple.
     """
-    return (feed
-            .where(on_days("time", start_day, end_day))
+    return (_on_days(feed, start_day, end_day)
             .groupBy(F.to_date("time").alias("event_date"), "user_id", "gender", "age", "os")
             .agg(F.count_if(F.col("action") == "like").alias("likes"),
                  F.count_if(F.col("action") == "view").alias("views")))
@@ -53,7 +59,7 @@ def daily_messages(messages: DataFrame, start_day, end_day) -> DataFrame:
     ``users_received`` count rows addressed to the user and their distinct
     senders, 0 when none.  A message to oneself is both sent and received.
     """
-    day = messages.where(on_days("time", start_day, end_day)).select(
+    day = _on_days(messages, start_day, end_day).select(
         F.to_date("time").alias("event_date"), "user_id", "receiver_id")
     sent = day.groupBy("event_date", "user_id").agg(
         F.count("receiver_id").alias("messages_sent"),
@@ -113,3 +119,61 @@ def segment_history_check(stored: DataFrame) -> DataFrame:
                  F.count_if(F.col("seg_rows") > 1).alias("duplicated_segments"),
                  F.sum("views").cast("bigint").alias("views"),
                  F.sum("likes").cast("bigint").alias("likes")))
+
+
+STALE_COMPARED = ["views", "likes", "messages_sent"]
+
+
+def stale_days(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Compare a stored segment table with a fresh rollup, day by day.
+
+    Both sides are tagged and grouped together by segment, which matches NULL
+    dimensions as equal and lets the sums combine map-side; no join is
+    needed.  A stored segment held by several rows is summed, so a day
+    appended twice shows up as differing.  Per day:
+
+    * ``missing_segments``: in the fresh rollup, not stored;
+    * ``extra_segments``: stored, not in the fresh rollup;
+    * ``differing_segments``: on both sides with any of the six measures
+      different;
+    * ``status``: ``match``, ``differ``, ``not_loaded`` (events but no stored
+      rows) or ``no_events`` (stored rows but no events, such as days past
+      the events' retention).
+    """
+    stored_side = stored.select(
+        F.to_date("event_date").alias("event_date"), "gender", "os", "age",
+        F.lit(True).alias("stored"), F.lit(1).alias("n"),
+        *[F.col(m).cast("bigint").alias(m) for m in MEASURES])
+    fresh_side = fresh.select(
+        F.col("event_date").cast("date").alias("event_date"), "gender", "os", "age",
+        F.lit(False).alias("stored"), F.lit(1).alias("n"),
+        *[F.col(m).cast("bigint").alias(m) for m in MEASURES])
+    is_stored = F.col("stored")
+    per_segment = (stored_side.unionByName(fresh_side)
+                   .groupBy(*SEGMENT_KEYS)
+                   .agg(F.sum(F.when(is_stored, F.col("n"))).alias("stored_rows"),
+                        F.count_if(~is_stored).alias("fresh_rows"),
+                        *[F.sum(F.when(is_stored, F.col(m))).alias(f"s_{m}") for m in MEASURES],
+                        *[F.sum(F.when(~is_stored, F.col(m))).alias(f"f_{m}") for m in MEASURES]))
+    in_stored = F.col("stored_rows").isNotNull()
+    in_fresh = F.col("fresh_rows") > 0
+    differs = F.lit(False)
+    for m in MEASURES:
+        differs = differs | ~F.col(f"s_{m}").eqNullSafe(F.col(f"f_{m}"))
+    days = (per_segment.groupBy("event_date")
+            .agg(F.coalesce(F.sum("stored_rows"), F.lit(0)).cast("bigint").alias("stored_rows"),
+                 F.count_if(in_stored).alias("stored_segments"),
+                 F.count_if(in_fresh).alias("fresh_segments"),
+                 F.count_if(in_fresh & ~in_stored).alias("missing_segments"),
+                 F.count_if(in_stored & ~in_fresh).alias("extra_segments"),
+                 F.count_if(in_stored & in_fresh & differs).alias("differing_segments"),
+                 *[c for m in STALE_COMPARED for c in (
+                     F.coalesce(F.sum(f"s_{m}"), F.lit(0)).cast("bigint").alias(f"stored_{m}"),
+                     F.coalesce(F.sum(f"f_{m}"), F.lit(0)).cast("bigint").alias(f"fresh_{m}"))]))
+    status = (F.when(F.col("stored_segments") == 0, "not_loaded")
+              .when(F.col("fresh_segments") == 0, "no_events")
+              .when((F.col("missing_segments") + F.col("extra_segments")
+                     + F.col("differing_segments")) == 0, "match")
+              .otherwise("differ"))
+    return days.select("event_date", status.alias("status"),
+                       *[c for c in days.columns if c != "event_date"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.time import on_days
 from feedlens.operators import etl
 from feedlens.plans.sqltext import day_bounds
 from feedlens.sources.store import read_days, write_days
@@ -86,6 +87,24 @@ def segment_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return etl.segment_history_check(read_segment_daily(spark, tables_dir))
 
 
+def segment_stale_days(spark: SparkSession, tables_dir: str, start_day=None,
+                       end_day=None) -> DataFrame:
+    """Audit the stored segment table against a fresh rollup of the events.
+
+    One row per day held by either side, with segment counts, the segments
+    that are missing, extra or differ, stored and fresh totals, and a status.
+    Without days the whole of both sides is audited; with days, only that
+    inclusive range.
+    """
+    from feedlens.sources.tables import read_segment_daily
+    stored = read_segment_daily(spark, tables_dir)
+    if start_day is not None or end_day is not None:
+        stored = stored.where(on_days("event_date", start_day, end_day))
+    fresh = etl.daily_segments(read_feed(spark, tables_dir), read_messages(spark, tables_dir),
+                               start_day, end_day)
+    return etl.stale_days(stored, fresh)
+
+
 DAILY_FEED_SQL = """
 SELECT CAST(time AS DATE) AS event_date, user_id, gender, age, os,
        CAST(count(*) FILTER (WHERE action = 'like') AS BIGINT) AS likes,
@@ -191,3 +210,69 @@ def segment_load_sql(start_day=START_DAY, end_day=END_DAY) -> str:
 
 def segment_history_sql() -> str:
     return SEGMENT_HISTORY_SQL
+
+
+SEGMENT_STALE_SQL = """
+WITH fresh AS ({rollup}),
+stored AS (
+  SELECT CAST(event_date AS DATE) AS event_date, gender, os, age, count(*) AS stored_rows,
+         sum(views) AS views, sum(likes) AS likes,
+         sum(messages_received) AS messages_received, sum(messages_sent) AS messages_sent,
+         sum(users_received) AS users_received, sum(users_sent) AS users_sent
+  FROM segment_daily {stored_where} GROUP BY 1, 2, 3, 4),
+seg AS (
+  SELECT coalesce(s.event_date, f.event_date) AS event_date,
+         s.stored_rows, s.event_date IS NOT NULL AS in_stored, f.event_date IS NOT NULL AS in_fresh,
+         s.views AS s_views, f.views AS f_views, s.likes AS s_likes, f.likes AS f_likes,
+         s.messages_sent AS s_messages_sent, f.messages_sent AS f_messages_sent,
+         (s.views IS DISTINCT FROM f.views OR s.likes IS DISTINCT FROM f.likes
+          OR s.messages_received IS DISTINCT FROM f.messages_received
+          OR s.messages_sent IS DISTINCT FROM f.messages_sent
+          OR s.users_received IS DISTINCT FROM f.users_received
+          OR s.users_sent IS DISTINCT FROM f.users_sent) AS differs
+  FROM stored s FULL OUTER JOIN fresh f
+    ON s.event_date = f.event_date AND s.gender IS NOT DISTINCT FROM f.gender
+   AND s.os IS NOT DISTINCT FROM f.os AND s.age IS NOT DISTINCT FROM f.age),
+days AS (
+  SELECT event_date,
+         CAST(coalesce(sum(stored_rows), 0) AS BIGINT) AS stored_rows,
+         count(*) FILTER (WHERE in_stored) AS stored_segments,
+         count(*) FILTER (WHERE in_fresh) AS fresh_segments,
+         count(*) FILTER (WHERE in_fresh AND NOT in_stored) AS missing_segments,
+         count(*) FILTER (WHERE in_stored AND NOT in_fresh) AS extra_segments,
+         count(*) FILTER (WHERE in_stored AND in_fresh AND differs) AS differing_segments,
+         CAST(coalesce(sum(s_views), 0) AS BIGINT) AS stored_views,
+         CAST(coalesce(sum(f_views), 0) AS BIGINT) AS fresh_views,
+         CAST(coalesce(sum(s_likes), 0) AS BIGINT) AS stored_likes,
+         CAST(coalesce(sum(f_likes), 0) AS BIGINT) AS fresh_likes,
+         CAST(coalesce(sum(s_messages_sent), 0) AS BIGINT) AS stored_messages_sent,
+         CAST(coalesce(sum(f_messages_sent), 0) AS BIGINT) AS fresh_messages_sent
+  FROM seg GROUP BY 1)
+SELECT event_date,
+       CASE WHEN stored_segments = 0 THEN 'not_loaded'
+            WHEN fresh_segments = 0 THEN 'no_events'
+            WHEN missing_segments + extra_segments + differing_segments = 0 THEN 'match'
+            ELSE 'differ' END AS status,
+       stored_rows, stored_segments, fresh_segments, missing_segments, extra_segments,
+       differing_segments, stored_views, fresh_views, stored_likes, fresh_likes,
+       stored_messages_sent, fresh_messages_sent
+FROM days
+"""
+
+
+def _all_days(sql: str) -> str:
+    """The extract SQL without its day window."""
+    window = "WHERE time >= {start} AND time < {end_next}"
+    assert window in sql
+    return sql.replace(window, "")
+
+
+def segment_stale_sql(start_day=None, end_day=None) -> str:
+    if start_day is None and end_day is None:
+        rollup = SEGMENT_ROLLUP_SQL.format(activity=USER_ACTIVITY_SQL.format(
+            feed=_all_days(DAILY_FEED_SQL), messages=_all_days(DAILY_MESSAGES_SQL)))
+        return SEGMENT_STALE_SQL.format(rollup=rollup, stored_where="")
+    bounds = day_bounds(start_day, end_day)
+    where = "WHERE event_date >= {start} AND event_date < {end_next}".format(**bounds)
+    return SEGMENT_STALE_SQL.format(rollup=segment_rollup_sql(start_day, end_day),
+                                    stored_where=where)
