@@ -99,18 +99,30 @@ def metric_series(feed: DataFrame, checks: list, grain_minutes: int = 15,
     first = min(b[0] for b in bounds)
     last = max(b[1] for b in bounds)
     buckets = bucket_counts(feed, first, last, grain_minutes, approx_users)
+    spread = min(len(checks), shuffle_partitions(feed.sparkSession))
     return series_from_buckets(buckets, checks_frame(feed.sparkSession, checks),
-                               grain_minutes, lookback_days)
+                               grain_minutes, lookback_days, spread)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def series_from_buckets(buckets: DataFrame, checks: DataFrame, grain_minutes: int = 15,
-                        lookback_days: int = 30) -> DataFrame:
+                        lookback_days: int = 30, partitions: int | None = None) -> DataFrame:
     """Gap-filled series per check from per-bucket counts.
 
     ``buckets`` holds (ts, rows, users, views, likes) for non-empty buckets
     and ``checks`` one ``as_of`` per check.  The bucket table is bounded by
     the span of the checks' lookbacks over the grain, so it is broadcast.
+
+    The checks are hashed over ``partitions`` tasks (default: the shuffle
+    partitions) before each expands into its lookback grid.  A fixed count
+    keeps adaptive execution from merging the tiny check table into one
+    task, and every later window and aggregate keyed by the check reuses
+    this partitioning instead of running the whole grid in one place.
     """
+    checks = checks.repartition(partitions or shuffle_partitions(checks.sparkSession), CHECK)
     day = F.to_date(CHECK)
     start = F.date_sub(day, lookback_days).cast("timestamp_ntz")
     minute = F.floor((F.hour(CHECK) * 60 + F.minute(CHECK)) / grain_minutes) * grain_minutes
@@ -287,6 +299,23 @@ def detect_alerts(long: DataFrame, band: DataFrame) -> DataFrame:
         percent_change_text(F.col("_last.value"), F.col("_last.prediction")).alias("deviation"))
 
 
+def alert_summary(alerts: DataFrame) -> DataFrame:
+    """Per day of the judged bucket and metric: how noisy the checks were.
+
+    ``checks`` counts replayed checks, ``no_forecast`` those without a band,
+    ``outside_band`` those whose bucket lay outside it and ``alerts`` those
+    that fired, with the first and last bucket that fired.
+    """
+    fired = F.col("alert")
+    return (alerts.groupBy(F.to_date("ts").alias("event_date"), "metric")
+            .agg(F.count(F.lit(1)).alias("checks"),
+                 F.count_if(F.col("status") == "no_forecast").alias("no_forecast"),
+                 F.count_if(F.col("outlier_last")).alias("outside_band"),
+                 F.count_if(fired).alias("alerts"),
+                 F.min(F.when(fired, F.col("ts"))).alias("first_alert_ts"),
+                 F.max(F.when(fired, F.col("ts"))).alias("last_alert_ts")))
+
+
 def alert_messages(alerts: DataFrame) -> DataFrame:
     """Alert text: metric, current value and signed deviation from the forecast."""
     value_text = F.when(F.col("metric") == "ctr", decimal_text("value", 2)).otherwise(

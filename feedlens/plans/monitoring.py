@@ -19,6 +19,7 @@ from feedlens.sources.tables import read_feed
 
 AS_OF = "2025-03-30 19:30:00"
 HISTORY_DAY = "2025-03-30"
+AUDIT_START_DAY = "2025-03-24"
 GRAIN = 15
 LOOKBACK = 30
 CHANNEL = "metric-alerts"
@@ -121,6 +122,26 @@ def mon_alert_history(spark: SparkSession, tables_dir: str, day=HISTORY_DAY,
     return f.alerts.select(*ALERT_COLUMNS)
 
 
+def range_checks(start_day, end_day, grain_minutes: int = GRAIN) -> list[dt.datetime]:
+    """The check times that close each bucket of an inclusive range of days."""
+    first, last = as_date(start_day), as_date(end_day)
+    return [c for i in range((last - first).days + 1)
+            for c in day_checks(first + dt.timedelta(days=i), grain_minutes)]
+
+
+def mon_alert_days(spark: SparkSession, tables_dir: str, start_day=AUDIT_START_DAY,
+                   end_day=HISTORY_DAY, level_fallback: bool = False) -> DataFrame:
+    """Replay every check of a range of days and count, per day and metric,
+    the checks, those without a band, those outside it and the alerts fired.
+
+    Made for auditing alert noise over weeks: each check keeps its own
+    lookback, and all checks of the range form one plan keyed by check.
+    """
+    f = tsm.Fit(read_feed(spark, tables_dir), range_checks(start_day, end_day), GRAIN,
+                LOOKBACK, level_fallback)
+    return tsm.alert_summary(f.alerts)
+
+
 def alert_candidates(spark: SparkSession, tables_dir: str, as_of, channel: str,
                      level_fallback: bool = False) -> DataFrame:
     return _messages(spark, tables_dir, as_of, level_fallback).select(
@@ -268,6 +289,14 @@ SELECTS = {
         "CAST(as_of AS DATE)) a ON a.as_of = band.as_of AND a.metric = band.metric "
         "AND a.hm = band.hm"),
     "mon_alert_history": _ALERT_SELECT,
+    "mon_alert_days": (
+        "SELECT CAST(ts AS DATE) AS event_date, metric, count(*) AS checks, "
+        "count(*) FILTER (WHERE status = 'no_forecast') AS no_forecast, "
+        "count(*) FILTER (WHERE outlier_last) AS outside_band, "
+        "count(*) FILTER (WHERE alert) AS alerts, "
+        "min(ts) FILTER (WHERE alert) AS first_alert_ts, "
+        "max(ts) FILTER (WHERE alert) AS last_alert_ts "
+        "FROM alerts GROUP BY 1, 2"),
 }
 
 ALERT_RUN_SQL = """
@@ -284,7 +313,9 @@ def monitoring_sql(name: str, checks=None, level_fallback: bool = False,
                    grain: int = GRAIN, lookback: int = LOOKBACK) -> str:
     """Reference SQL of one monitoring query for the given checks."""
     if checks is None:
-        checks = day_checks(HISTORY_DAY, grain) if name == "mon_alert_history" else [AS_OF]
+        checks = {"mon_alert_history": lambda: day_checks(HISTORY_DAY, grain),
+                  "mon_alert_days": lambda: range_checks(AUDIT_START_DAY, HISTORY_DAY, grain),
+                  }.get(name, lambda: [AS_OF])()
     values = ", ".join(f"('{as_timestamp(c).isoformat(sep=' ')}')" for c in checks)
     period = 1440 // grain
     today = "avg(trend) FILTER (WHERE date = CAST(as_of AS DATE))"

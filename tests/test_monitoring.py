@@ -29,6 +29,20 @@ def test_alert_history_matches_sql(spark, sf0001):
                 sf0001, rel_tol=1e-7)
 
 
+def test_alert_days_match_sql_and_history(spark, sf0001):
+    start, end = "2025-03-29", plans.HISTORY_DAY
+    days = plans.mon_alert_days(spark, sf0001, start, end)
+    assert_same(days, plans.monitoring_sql("mon_alert_days", plans.range_checks(start, end)),
+                sf0001, rel_tol=1e-7)
+    history = plans.mon_alert_history(spark, sf0001, end)
+    fired = {r["metric"]: r["n"] for r in history.where(F.col("alert"))
+             .groupBy("metric").agg(F.count(F.lit(1)).alias("n")).collect()}
+    last_day = {r["metric"]: r for r in days.where(F.col("event_date") == dt.date(2025, 3, 30))
+                .collect()}
+    assert {m: r["checks"] for m, r in last_day.items()} == {m: 96 for m in tsm.METRICS}
+    assert {m: r["alerts"] for m, r in last_day.items() if r["alerts"]} == fired
+
+
 @pytest.mark.parametrize("as_of", ["2025-03-23 04:00:00", "2025-03-30 12:00:00",
                                    "2025-03-30 12:15:00", "2025-04-07 00:00:00"])
 def test_alerts_at_edges_match_sql(spark, odd_dir, as_of):
