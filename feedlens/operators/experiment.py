@@ -143,30 +143,41 @@ def poisson_weight(seed: int, *keys: Column) -> Column:
 
 def poisson_bootstrap(units: DataFrame, num: str = "likes", den: str = "views",
                       replicates: int = 2000, seed: int = 0, group: str = GROUP,
-                      unit: str = "user_id", partitions: int | None = None) -> DataFrame:
-    """Pooled ratio ``sum(w*num) / sum(w*den)`` per (group, replicate).
+                      unit: str = "user_id", partitions: int | None = None,
+                      by: list[str] | tuple = (), with_sample: bool = False) -> DataFrame:
+    """Pooled ratio ``sum(w*num) / sum(w*den)`` per (by..., group, replicate).
 
     Each (group, unit, replicate) draws one Poisson(1) weight shared by the
-    numerator and denominator.  Units are spread over ``partitions`` tasks
-    before the replicate fan-out, and each task pre-aggregates to at most
-    groups x replicates rows, so the shuffle stays small at any unit count.
+    numerator and denominator; the ``by`` columns do not enter the draw, so a
+    segment's replicates equal those of the segment's units bootstrapped on
+    their own.  Units are spread over ``partitions`` tasks before the
+    replicate fan-out, and each task pre-aggregates to at most
+    segments x groups x replicates rows, so the shuffle stays small at any
+    unit count.  ``with_sample`` adds replicate 0 with every weight 1: the
+    plain pooled ratio, computed in the same pass.
     """
     spark = units.sparkSession
+    keys = [*by, group]
     parts = partitions or spark.sparkContext.defaultParallelism
-    spread = units.select(group, unit, num, den).repartition(parts, unit)
-    exploded = spread.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
+    spread = units.select(*keys, unit, num, den).repartition(parts, unit)
+    first = 0 if with_sample else 1
+    exploded = spread.withColumn("replicate",
+                                 F.explode(F.sequence(F.lit(first), F.lit(replicates))))
     w = poisson_weight(seed, F.col(group), F.col(unit), F.col("replicate"))
-    weighted = exploded.select(group, "replicate", (w * F.col(num)).alias("_wn"),
+    if with_sample:
+        w = F.when(F.col("replicate") == 0, F.lit(1)).otherwise(w)
+    weighted = exploded.select(*keys, "replicate", (w * F.col(num)).alias("_wn"),
                                (w * F.col(den)).alias("_wd"))
-    return (weighted.groupBy(group, "replicate")
+    return (weighted.groupBy(*keys, "replicate")
             .agg(F.sum("_wn").alias("_n"), F.sum("_wd").alias("_d"))
-            .select(F.col(group).cast("int").alias(group), F.col("replicate").cast("int"),
+            .select(*by, F.col(group).cast("int").alias(group), F.col("replicate").cast("int"),
                     F.try_divide(F.col("_n"), F.col("_d")).cast("double").alias("ctr")))
 
 
-def bootstrap_difference(reps: DataFrame, a=1, b=2, group: str = GROUP) -> DataFrame:
-    """Per replicate: ctr of ``a``, ctr of ``b`` and ``a - b``."""
-    return (reps.groupBy("replicate")
+def bootstrap_difference(reps: DataFrame, a=1, b=2, group: str = GROUP,
+                         by: list[str] | tuple = ()) -> DataFrame:
+    """Per (by..., replicate): ctr of ``a``, ctr of ``b`` and ``a - b``."""
+    return (reps.groupBy(*by, "replicate")
             .agg(F.max(F.when(F.col(group) == a, F.col("ctr"))).alias("ctr_a"),
                  F.max(F.when(F.col(group) == b, F.col("ctr"))).alias("ctr_b"))
             .withColumn("diff", F.col("ctr_a") - F.col("ctr_b")))
@@ -175,15 +186,13 @@ def bootstrap_difference(reps: DataFrame, a=1, b=2, group: str = GROUP) -> DataF
 def bootstrap_interval(units: DataFrame, diffs: DataFrame, a=1, b=2, level: float = 0.95,
                        group: str = GROUP) -> DataFrame:
     """Exact pooled CTRs, their difference and the bootstrap percentile interval."""
-    pooled = units.agg(
-        F.try_divide(F.sum(F.when(F.col(group) == a, F.col("likes"))),
-                     F.sum(F.when(F.col(group) == a, F.col("views")))).cast("double").alias("ctr_a"),
-        F.try_divide(F.sum(F.when(F.col(group) == b, F.col("likes"))),
-                     F.sum(F.when(F.col(group) == b, F.col("views")))).cast("double").alias("ctr_b"))
-    tail = (1.0 - level) / 2.0
-    spread = diffs.agg(
-        F.percentile(F.col("diff"), F.array(F.lit(tail), F.lit(1.0 - tail))).alias("_p"),
-        (F.count_if(F.col("diff") > 0) / F.count(F.lit(1))).alias("share_positive"))
+    def pooled_ctr(g):
+        return F.try_divide(F.sum(F.when(F.col(group) == g, F.col("likes"))),
+                            F.sum(F.when(F.col(group) == g, F.col("views")))).cast("double")
+
+    quantiles, positive = _interval_aggs(level)
+    pooled = units.agg(pooled_ctr(a).alias("ctr_a"), pooled_ctr(b).alias("ctr_b"))
+    spread = diffs.agg(quantiles.alias("_p"), positive.alias("share_positive"))
     ctr = pooled.select(F.struct("ctr_a", "ctr_b").alias("s")).scalar()
     return spread.select(ctr["ctr_a"].alias("ctr_a"), ctr["ctr_b"].alias("ctr_b"),
                          (ctr["ctr_a"] - ctr["ctr_b"]).alias("diff"),
@@ -191,6 +200,40 @@ def bootstrap_interval(units: DataFrame, diffs: DataFrame, a=1, b=2, level: floa
                          "share_positive")
 
 
+def _interval_aggs(level: float):
+    """Percentile interval of ``diff`` and the share of positive replicates
+    (NULL when no replicate has a difference)."""
+    tail = (1.0 - level) / 2.0
+    quantiles = F.percentile(F.col("diff"), F.array(F.lit(tail), F.lit(1.0 - tail)))
+    positive = F.when(F.count("diff") > 0,
+                      F.count_if(F.col("diff") > 0) / F.count(F.lit(1)))
+    return quantiles, positive
+
+
+def segment_intervals(diffs: DataFrame, by: list[str], level: float = 0.95) -> DataFrame:
+    """Per segment: pooled CTRs of the sample, their difference, the bootstrap
+    percentile interval and the share of positive replicates.
+
+    ``diffs`` comes from a bootstrap run ``with_sample``: replicate 0 holds
+    the plain pooled CTRs, so the events are scanned once for both.  One
+    aggregation keyed by the segment gives every column, so NULL segments
+    keep their row.
+    """
+    quantiles, _ = _interval_aggs(level)
+    sample = F.col("replicate") == 0
+    resampled = diffs.select(*by, "replicate", "ctr_a", "ctr_b",
+                             F.when(~sample, F.col("diff")).alias("diff"))
+    out = resampled.groupBy(*by).agg(
+        F.max(F.when(sample, F.col("ctr_a"))).alias("ctr_a"),
+        F.max(F.when(sample, F.col("ctr_b"))).alias("ctr_b"),
+        quantiles.alias("_p"),
+        F.when(F.count("diff") > 0,
+               F.count_if(F.col("diff") > 0) / F.count_if(~sample)).alias("share_positive"))
+    return out.select(*by, "ctr_a", "ctr_b", (F.col("ctr_a") - F.col("ctr_b")).alias("diff"),
+                      F.col("_p")[0].alias("lower"), F.col("_p")[1].alias("upper"),
+                      "share_positive")
+
+
 def smoothed_ctr(units: DataFrame, alpha: float = 5.0, group: str = GROUP) -> DataFrame:
     """CTR smoothed toward the group's mean user CTR: ``(likes + a*g) / (views + a)``.
 

@@ -136,6 +136,27 @@ def ab_tests_by_segment(spark: SparkSession, tables_dir: str, dimension: str = "
         "segment", "test", "n_a", "n_b", "statistic", "p_value")
 
 
+def ab_bootstrap_by_segment(spark: SparkSession, tables_dir: str, dimension: str = "os",
+                            replicates: int = REPLICATES, seed: int = SEED,
+                            start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """Bootstrap interval of control minus treatment pooled CTR within each
+    value of one audience dimension.
+
+    Follows up a treatment group whose user CTR looks like a mixture: a
+    segment whose interval lies away from zero, or on the other side of it
+    than the rest, points at where the two humps come from.
+    """
+    if dimension not in ("os", "gender", "source", "age"):
+        raise ValueError("dimension must be one of os, gender, source, age")
+    segment = F.col(dimension).cast("string").alias("segment")
+    units = ex.user_ctr(read_feed(spark, tables_dir), start_day, end_day, (CONTROL, TREATMENT),
+                        extra_keys=[segment])
+    reps = ex.poisson_bootstrap(units, replicates=replicates, seed=seed, by=["segment"],
+                                with_sample=True)
+    diffs = ex.bootstrap_difference(reps, CONTROL, TREATMENT, by=["segment"])
+    return ex.segment_intervals(diffs, ["segment"])
+
+
 def ab_report(spark: SparkSession, tables_dir: str, level: float = LEVEL, alpha: float = ALPHA,
               n_buckets: int = BUCKETS, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
     """Both tests on raw, smoothed and bucket CTR with a verdict at ``level``."""

@@ -187,6 +187,51 @@ def test_bootstrap_interval_contract(spark):
     assert abs(out.share_positive - phi) <= 0.05
 
 
+def _close(a, b):
+    return (a is None and b is None) or (a is not None and b is not None
+                                         and math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-15))
+
+
+def test_segment_bootstrap_equals_each_segment_on_its_own(spark):
+    base = _users(spark, 120, seed=6)
+    seg = F.when(F.col("user_id") % 3 == 0, F.lit("Android")).when(
+        F.col("user_id") % 3 == 1, F.lit("iOS"))
+    units = base.select(seg.alias("segment"), "*")
+    # Odd rows: user 1 also appears under a second segment, and one segment
+    # has users of the treatment group only.
+    extra = spark.createDataFrame(
+        [("Android", 1, 1, 2, 9), ("web", 2, 500, 0, 4), ("web", 2, 501, 3, 3)],
+        "segment string, exp_group int, user_id bigint, likes bigint, views bigint")
+    units = units.unionByName(extra)
+    by = ["segment"]
+    reps = ex.poisson_bootstrap(units, replicates=300, seed=8, by=by, with_sample=True)
+    diffs = ex.bootstrap_difference(reps, by=by)
+    got = {r.segment: r for r in ex.segment_intervals(diffs, by).collect()}
+    assert set(got) == {"Android", "iOS", "web", None}
+    for name, row in got.items():
+        alone = units.where(F.col("segment").eqNullSafe(F.lit(name)))
+        d = ex.bootstrap_difference(ex.poisson_bootstrap(alone, replicates=300, seed=8))
+        want = ex.bootstrap_interval(alone, d).collect()[0]
+        for col in ("ctr_a", "ctr_b", "diff", "lower", "upper", "share_positive"):
+            assert _close(row[col], want[col]), (name, col, row[col], want[col])
+    assert got["web"].ctr_a is None and got["web"].lower is None
+
+
+def test_segment_bootstrap_covers_every_segment(spark, sf0001):
+    out = plans.ab_bootstrap_by_segment(spark, sf0001, replicates=200)
+    assert out.columns == ["segment", "ctr_a", "ctr_b", "diff", "lower", "upper",
+                           "share_positive"]
+    feed = spark.read.parquet(f"{sf0001}/feed_actions.parquet")
+    window = feed.where(F.to_date("time").between("2025-03-10", "2025-03-30")
+                        & F.col("exp_group").isin(1, 2))
+    want = {r[0] for r in window.select(F.col("os").cast("string")).distinct().collect()}
+    rows = out.collect()
+    assert {r.segment for r in rows} == want
+    for r in rows:
+        if r.lower is not None:
+            assert r.lower <= r.upper
+
+
 def test_histogram_fixed_bins_match_numpy(spark):
     rng = np.random.default_rng(9)
     a, b = rng.random(300), rng.random(200) * 1.3
