@@ -319,6 +319,27 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                     F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept"))
 
 
+def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """All documents and columns, the texts without what :func:`cut_repeats` removes.
+
+    A character of which a byte is removed goes as a whole, and ``n_chars``,
+    where there is such a column, is counted anew.  NULL texts stay NULL.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode(errors="ignore") for kept in batch.column("kept").to_pylist()]
+            yield pa.record_batch({"cut_id": batch.column("cut_id"), "cut_text": pa.array(texts, pa.string())})
+
+    changed = (cut_repeats(docs, length).where("kept is not null").select(F.col("doc_id").alias("cut_id"), "kept")
+               .mapInArrow(decode, "cut_id long, cut_text string"))
+    rows = docs.join(changed, docs["doc_id"] == changed["cut_id"], "left")
+    out = {"text": F.coalesce("cut_text", "text")}
+    if "n_chars" in docs.columns:
+        out["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(
+            F.char_length("cut_text")).cast(docs.schema["n_chars"].dataType)
+    return rows.select(*(out[name].alias(name) if name in out else docs[name] for name in docs.columns))
+
+
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the hash of what remains."""
     return cut_repeats(spark.read.parquet(table_path(tables_dir, "documents"))).drop("kept")

@@ -32,77 +32,110 @@ def _visible() -> np.ndarray:
 _VISIBLE = _visible()
 
 
-class PieceEncoder:
-    """Encodes text columns; ``definition`` is the content of a byte-level BPE tokenizer file."""
+class PieceStore:
+    """Ids of the distinct pieces that texts are cut into, learnt as they occur.
 
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.newline = self._ids(["\n"])[0][0]
-        self._forget()
+    A subclass says where texts can be cut and gives the ids of new pieces.
+    """
 
-    def _forget(self) -> None:
+    def __init__(self) -> None:
+        self.forget()
+
+    def forget(self) -> None:
         """Start anew: sorted hashes of known pieces, their numbers, and the ids of each number."""
         self.hashes = np.zeros(0, dtype=np.uint64)
         self.numbers = np.zeros(0, dtype=np.int64)
         self.ids = np.zeros(0, dtype=np.uint32)
         self.starts = np.zeros(1, dtype=np.int64)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        """Where a piece may begin, apart from the start of a row."""
+        raise NotImplementedError
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        """Encode new pieces, many plain words in one call with newlines between them."""
-        plain = np.array([[piece.removeprefix(" ")] == piece.split() for piece in pieces])
-        words = [piece for piece, ok in zip(pieces, plain) if ok]
-        found, sizes = [self.ids], []
-        for start in range(0, len(words), PIECES_PER_CALL):
-            ids = np.array(self._ids(["\n".join(words[start:start + PIECES_PER_CALL])])[0], dtype=np.uint32)
-            breaks = np.flatnonzero(ids == self.newline)
-            sizes.append(np.diff(np.concatenate([[-1], breaks, [len(ids)]])) - 1)
-            found.append(ids[ids != self.newline])
-        for ids in self._ids([piece for piece, ok in zip(pieces, plain) if not ok]):
-            sizes.append([len(ids)])
-            found.append(np.array(ids, dtype=np.uint32))
-        numbers = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]).argsort() + len(self.starts) - 1
-        self.ids = np.concatenate(found)
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))]).astype(np.int64)
-        self.hashes = np.concatenate([self.hashes, hashes])
-        order = np.argsort(self.hashes, kind="stable")
-        self.hashes, self.numbers = self.hashes[order], np.concatenate([self.numbers, numbers])[order]
+    def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new pieces, one after another, and how many each has."""
+        raise NotImplementedError
 
     def _known(self, hashes: np.ndarray) -> np.ndarray:
         if not len(self.hashes):
             return np.zeros(len(hashes), dtype=bool)
         return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
 
-    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of a text column, and each row's range among them."""
+    def pieces(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Number, start and end of every piece of a text column, and each row's range among them."""
         data, offsets = text_buffer(column)
-        if not len(data):
-            return np.zeros(0, dtype=np.uint32), np.zeros(len(offsets), dtype=np.int64)
         cut = np.zeros(len(data), dtype=bool)
-        cut[:-1] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
-        cut[offsets[:-1][np.diff(offsets) > 0]] = True
-        # A row's last space is no cut, whatever the next row begins with.
-        last = offsets[1:][np.diff(offsets) > 0] - 1
-        cut[last[~np.isin(last, offsets[:-1])]] = False
+        cut[:-1] = self.cuts(data)[:-1]
+        full = np.diff(offsets) > 0
+        cut[offsets[1:][full] - 1] &= self.cuts_at_end
+        cut[offsets[:-1][full]] = True
         begins = np.flatnonzero(cut)
-        ends = np.append(begins[1:], len(data))
+        ends = np.append(begins[1:], len(data))[:len(begins)]
         hashes, first, which = np.unique(span_hashes(prefix_hashes(data), begins, ends),
                                          return_index=True, return_inverse=True)
         if len(self.hashes) > KNOWN_PIECES:
-            self._forget()
+            self.forget()
         new = ~self._known(hashes)
         if new.any():
             raw = data.tobytes()
-            self._learn(hashes[new], [raw[begins[i]:ends[i]].decode() for i in first[new]])
-        piece = self.numbers[np.searchsorted(self.hashes, hashes)][which]
+            ids, sizes = self.learn([raw[begins[i]:ends[i]].decode() for i in first[new]])
+            numbers = np.arange(len(sizes)) + len(self.starts) - 1
+            self.ids = np.concatenate([self.ids, ids])
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            order = np.argsort(np.concatenate([self.hashes, hashes[new]]), kind="stable")
+            self.hashes = np.concatenate([self.hashes, hashes[new]])[order]
+            self.numbers = np.concatenate([self.numbers, numbers])[order]
+        piece = self.numbers[np.searchsorted(self.hashes, hashes)][which] if len(hashes) else which
+        return piece, begins, ends, np.searchsorted(begins, offsets)
+
+    def gather(self, piece: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the given pieces, and each row's range among them."""
+        if not len(piece):
+            return np.zeros(0, dtype=np.uint32), np.zeros(len(rows), dtype=np.int64)
         sizes = np.diff(self.starts)[piece]
         after = np.cumsum(sizes)
         ids = self.ids[np.repeat(self.starts[piece] - after + sizes, sizes) + np.arange(after[-1])]
-        return ids, np.concatenate([[0], after])[np.searchsorted(begins, offsets)]
+        return ids, np.concatenate([[0], after])[rows]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of a text column, and each row's range among them."""
+        piece, _, _, rows = self.pieces(column)
+        return self.gather(piece, rows)
+
+
+class PieceEncoder(PieceStore):
+    """Encodes with a byte-level BPE tokenizer; ``definition`` is the content of its file."""
+
+    cuts_at_end = False
+
+    def __init__(self, definition: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.newline = self._ids(["\n"])[0][0]
+
+    def cuts(self, data: np.ndarray) -> np.ndarray:
+        return (data == 0x20) & np.append(_VISIBLE[data[1:]], False)
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many plain words in one call, with newlines between them."""
+        plain = np.array([[piece.removeprefix(" ")] == piece.split() for piece in pieces])
+        words = [piece for piece, ok in zip(pieces, plain) if ok]
+        found, sizes = [], np.zeros(len(pieces), dtype=np.int64)
+        for start in range(0, len(words), PIECES_PER_CALL):
+            ids = np.array(self._ids(["\n".join(words[start:start + PIECES_PER_CALL])])[0], dtype=np.uint32)
+            breaks = np.flatnonzero(ids == self.newline)
+            found += np.split(ids, np.sort(np.concatenate([breaks, breaks + 1])))[::2]
+        others = [np.array(ids, dtype=np.uint32)
+                  for ids in self._ids([piece for piece, ok in zip(pieces, plain) if not ok])]
+        words_ids, other_ids = iter(found), iter(others)
+        in_order = [next(words_ids if ok else other_ids) for ok in plain]
+        sizes[:] = [len(ids) for ids in in_order]
+        return np.concatenate(in_order), sizes
 
 
 _encoders: dict[int, PieceEncoder] = {}
