@@ -168,9 +168,13 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long"))
 
 
-def _in_all_orders(pairs: DataFrame) -> DataFrame:
-    return (pairs.groupBy("a", "b").agg(F.expr("bit_or(shiftleft(1, token_order))").alias("orders"))
-            .where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b"))
+def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs that share a prefix token in every order and are near enough in size."""
+    sizes = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"{name}_n"))
+    found = (pairs.groupBy("a", "b").agg(F.expr("bit_or(shiftleft(1, token_order))").alias("orders"))
+             .where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b"))
+    return (found.join(sizes("a"), "a").join(sizes("b"), "b")
+            .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -197,15 +201,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = summaries.where("block is null").select("doc_id", "n_shingles", "id")
     shared = stored(_shared_prefixes(docs, rarity, words, percent), "shared")
 
-    sets = members.where("n_shingles > 0").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    sets = stored(members.where("n_shingles > 0").groupBy("id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
     candidates = (shared.groupBy("id").agg(F.count_distinct("token_order").alias("orders"))
                   .where(F.col("orders") == ORDERS).select("id").join(sets, "id"))
     texts = stored(docs.join(candidates.select("id", "doc_id"), "doc_id")
                    .dropDuplicates(["id"]).select("id", "text"), "texts")
 
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order")
-    pivot_links = stored(_links(_in_all_orders(to_pivot), texts, words, percent), "pivot-links")
+    pivot_links = stored(_links(_in_all_orders(to_pivot, sets, percent), texts, words, percent), "pivot-links")
 
     hung = pivot_links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("star"))
     labelled = (shared.select("token_order", "token", "id").join(hung, "id", "left")
@@ -217,7 +221,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                             F.col("n_shingles").alias(f"{c}_n")) for c in "ab")
     across = (one.join(two, ["token_order", "token"])
               .where(f"a < b and a_star != b_star and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"))
-    other_links = stored(_links(_in_all_orders(across), texts, words, percent), "other-links")
+    other_links = stored(_links(_in_all_orders(across, sets, percent), texts, words, percent), "other-links")
 
     linked = connected_components(pivot_links.union(other_links))
     placed = sets.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
