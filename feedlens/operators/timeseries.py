@@ -183,8 +183,8 @@ def slot_factors(trended: DataFrame) -> DataFrame:
     ratio = F.when(v.isNotNull() & F.col("trend").isNotNull() & (F.col("trend") != 0),
                    v / F.col("trend"))
     slots = trended.groupBy(*keys, "hm").agg(F.avg(ratio).alias("_m"))
-    return slots.select(*keys, "hm", (F.col("_m") / F.avg("_m").over(Window.partitionBy(*keys)))
-                        .alias("seasonal"))
+    usual = F.avg("_m").over(Window.partitionBy(*keys))
+    return slots.select(*keys, "hm", F.try_divide(F.col("_m"), usual).alias("seasonal"))
 
 
 def with_factors(trended: DataFrame, factors: DataFrame) -> DataFrame:
@@ -299,6 +299,20 @@ def detect_alerts(long: DataFrame, band: DataFrame) -> DataFrame:
         percent_change_text(F.col("_last.value"), F.col("_last.prediction")).alias("deviation"))
 
 
+def complete_alerts(alerts: DataFrame, checks: DataFrame, grain_minutes: int = 15,
+                    metrics=METRICS) -> DataFrame:
+    """One row for every check and metric: ``no_forecast`` where there is no series yet."""
+    minute = F.floor((F.hour(CHECK) * 60 + F.minute(CHECK)) / grain_minutes) * grain_minutes
+    last_closed = F.timestamp_add("MINUTE", minute - grain_minutes,
+                                  F.to_date(CHECK).cast("timestamp_ntz"))
+    expected = checks.select(CHECK, last_closed.alias("_ts"),
+                             F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
+    defaults = {"ts": F.col("_ts"), "alert": F.lit(False), "status": F.lit("no_forecast")}
+    return expected.join(alerts, [CHECK, "metric"], "left").select(
+        *[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c)
+          for c in alerts.columns])
+
+
 def alert_summary(alerts: DataFrame) -> DataFrame:
     """Per day of the judged bucket and metric: how noisy the checks were.
 
@@ -395,4 +409,6 @@ class Fit:
 
     @cached_property
     def alerts(self) -> DataFrame:
-        return detect_alerts(self.long, self.band)
+        checks = (self.checks if self.buckets is not None
+                  else checks_frame(self.feed.sparkSession, list(self.checks)))
+        return complete_alerts(detect_alerts(self.long, self.band), checks, self.grain)

@@ -71,8 +71,7 @@ def load_daily_segments(spark: SparkSession, tables_dir: str, target_path: str,
     """
     rollup = etl.daily_segments(read_feed(spark, tables_dir), read_messages(spark, tables_dir),
                                 start_day, end_day)
-    write_days(to_stored_segments(rollup), target_path, "event_day", start_day, end_day,
-               files_per_day=1)
+    write_days(to_stored_segments(rollup), target_path, "event_day", start_day, end_day)
     return read_segment_store(spark, target_path)
 
 

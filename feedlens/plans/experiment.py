@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.functions.literals import literal_rows
 from feedlens.operators import experiment as ex
 from feedlens.sources.tables import read_feed
 
@@ -169,6 +170,9 @@ def ab_report(spark: SparkSession, tables_dir: str, level: float = LEVEL, alpha:
                    F.lit("bucket_ctr").alias("transform"), ex.GROUP,
                    F.col("bucket_ctr").alias("value"))))
     tests = ex.tests_long(stacked, "value", CONTROL, TREATMENT, by=["transform"])
+    transforms = literal_rows(spark, [("ctr",), ("smoothed_ctr",), ("bucket_ctr",)],
+                              [("transform", "string")])
+    tests = ex.complete_tests(tests, transforms, ["transform"])
     return tests.select("transform", "test", "n_a", "n_b", "statistic", "p_value",
                         F.when(F.col("p_value").isNotNull(), F.col("p_value") < F.lit(level))
                         .alias("significant"))

@@ -5,24 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import new_work_path
+from feedlens.sources.tables import table_path
 from feedlens.streaming import alert_stream as als
 from feedlens.streaming import metric_stream as ms
 
 WATERMARK = "1 hour"
 ALERT_CHANNEL = "stream-alerts"
-SCORE_FROM = "2025-03-30 00:00:00"
-SCORE_UNTIL = "2025-03-31 00:00:00"
 
 
 def stream_metric_series(spark: SparkSession, tables_dir: str, work_path: str | None = None,
-                         watermark: str = WATERMARK) -> DataFrame:
+                         watermark: str = WATERMARK,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the feed table into closed 15-minute buckets and return the sink.
 
     ``work_path`` holds the checkpoint and the sink; rerunning with the same
     path resumes from the checkpoint and only adds buckets closed since.
+    ``max_files_per_trigger`` works off a backlog in steps, which bounds the
+    state that is held at once.
     """
     work = work_path or new_work_path(spark, "stream_metric_series")
-    events = ms.read_feed_stream(spark, tables_dir, file_pattern="feed_actions.parquet")
+    events = ms.read_feed_stream(spark, table_path(tables_dir, "feed_actions"),
+                                 max_files_per_trigger=max_files_per_trigger, recursive=True)
     ms.run_available(ms.closed_bucket_counts(events, watermark), f"{work}/series",
                      f"{work}/checkpoint")
     return ms.read_series_sink(spark, f"{work}/series")
@@ -30,12 +33,17 @@ def stream_metric_series(spark: SparkSession, tables_dir: str, work_path: str |
 
 def stream_alerts(spark: SparkSession, tables_dir: str, outbox_path: str,
                   work_path: str | None = None, channel: str = ALERT_CHANNEL,
-                  watermark: str = WATERMARK, score_from=SCORE_FROM,
-                  score_until=SCORE_UNTIL) -> DataFrame:
-    """Stream the feed, score each closed bucket of the scoring window when it
-    closes and deliver new alerts to the outbox; return the delivered rows."""
+                  watermark: str = WATERMARK, score_from=None, score_until=None,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the feed, score each bucket when it closes and deliver new alerts
+    to the outbox; return the delivered rows.
+
+    ``score_from`` and ``score_until`` narrow the buckets that are scored, for
+    a stream that starts on a backlog; all are scored by default.
+    """
     work = work_path or new_work_path(spark, "stream_alerts")
-    events = ms.read_feed_stream(spark, tables_dir, file_pattern="feed_actions.parquet")
+    events = ms.read_feed_stream(spark, table_path(tables_dir, "feed_actions"),
+                                 max_files_per_trigger=max_files_per_trigger, recursive=True)
     return als.run_stream_alerts(spark, events, work, outbox_path, channel, watermark,
                                  score_from, score_until)
 
@@ -59,8 +67,7 @@ def stream_series_sql(watermark: str = WATERMARK) -> str:
     return STREAM_SERIES_SQL.format(watermark=watermark)
 
 
-def stream_alerts_sql(channel: str = ALERT_CHANNEL, score_from=SCORE_FROM,
-                      score_until=SCORE_UNTIL) -> str:
+def stream_alerts_sql(score_from, score_until, channel: str = ALERT_CHANNEL) -> str:
     """Batch equivalent of the alert stream for buckets that close before the
     final watermark: the day's replayed checks with the level fallback,
     delivered unless already in the outbox."""

@@ -9,6 +9,7 @@ never deliver twice.  The log itself may hold retried deliveries;
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +30,19 @@ def not_yet_delivered(candidates: DataFrame, outbox: DataFrame) -> DataFrame:
 
 
 def deliver(spark: SparkSession, new_messages: DataFrame, outbox_path: str,
-            staging_path: str, replace_staging: bool = False) -> DataFrame:
+            staging_path: str) -> DataFrame:
     """Append new messages to the outbox at ``outbox_path`` and return them.
 
-    The batch is first written to ``staging_path`` so the returned rows are
+    The batch is first written under ``staging_path`` so the returned rows are
     exactly the ones appended, not a recomputation against the grown outbox.
-    ``replace_staging`` lets a replayed streaming batch rewrite its own
-    staging folder; the candidates were already checked against the outbox,
-    so a replay appends only what the first attempt did not.
+    Every call stages in a folder of its own, so a run can be repeated with
+    the same arguments.
     """
+    attempt = f"{staging_path}/attempt={uuid.uuid4().hex}"
     (new_messages.select(*MESSAGE_COLUMNS)
      .withColumn("sent_at", F.localtimestamp())
-     .write.mode("overwrite" if replace_staging else "errorifexists").parquet(staging_path))
-    batch = spark.read.schema(CHAT_OUTBOX).parquet(staging_path)
+     .write.parquet(attempt))
+    batch = spark.read.schema(CHAT_OUTBOX).parquet(attempt)
     batch.write.mode("append").parquet(outbox_path)
     return batch.select(*MESSAGE_COLUMNS)
 

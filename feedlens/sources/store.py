@@ -2,8 +2,10 @@
 
 A store is a folder of Hive-style partitions, one per day.  Loading a range
 of days writes with dynamic partition overwrite: Spark stages the new files
-and, at job commit, swaps in exactly the day partitions the job wrote, so a
-failed or stopped run changes nothing and a rerun gives the same table.
+and, at job commit, replaces exactly the day partitions the job wrote.  A run
+that fails before the commit changes nothing.  The commit itself removes and
+renames day by day, so a run stopped within it can leave a day missing until
+the load is run again, which gives the same table.
 
 Every day of the loaded range also receives one marker row (all data columns
 NULL, ``is_day_marker`` true).  That guarantees each day of the range is
@@ -61,8 +63,11 @@ def write_days(df: DataFrame, path: str, day_col: str, start_day, end_day,
 
 
 def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a day store with its declared schema (partition columns included)."""
+    """Read a day store with its declared schema (partition columns included).
+
+    Rows written before the store had markers hold none and are ordinary rows.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
     return (spark.read.schema(full).parquet(path)
-            .where(~F.col(MARKER))
+            .where(~F.coalesce(F.col(MARKER), F.lit(False)))
             .drop(MARKER))

@@ -5,8 +5,8 @@ The feed stream is reduced to closed 15-minute buckets (see
 
 1. stores its newly closed buckets in a bucket table, one folder per batch
    id, overwritten on replay, so the table never holds a bucket twice;
-2. fits the seasonal model for every newly closed bucket at once, with the
-   check time (the bucket's end) as a key column, over the stored history;
+2. fits the seasonal model for every slot that closed, empty ones included,
+   with the check time (the slot's end) as a key column, over the stored history;
 3. appends the alerts that fire and are not yet in the outbox.
 
 Because the trend lags half a day, the forecast level falls back to the
@@ -52,12 +52,30 @@ def score_batch(spark: SparkSession, batch: DataFrame, batch_id: int, bucket_pat
         (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(bucket_path))
-        _score(spark, batch.select("ts"), batch_id, bucket_path, outbox_path, delivered_path,
+        _score(spark, closed_slots(spark, bucket_path, batch_id, grain_minutes), batch_id, bucket_path, outbox_path, delivered_path,
                channel, score_from, score_until, grain_minutes, lookback_days)
     finally:
         batch.unpersist()
 
 
+def closed_slots(spark: SparkSession, bucket_path: str, batch_id: int,
+                 grain_minutes: int = 15) -> DataFrame:
+    """Every slot that closed with a batch, those without any event included.
+
+    They run from the slot after the newest one of earlier batches, or from
+    the first stored slot, to the newest slot of the batch.
+    """
+    stored = spark.read.schema(BUCKET_SCHEMA + ", batch_id bigint").parquet(bucket_path)
+    step = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(grain_minutes))
+    ends = stored.agg(
+        F.max(F.when(F.col("batch_id") < batch_id, F.col("ts"))).alias("_before"),
+        F.min(F.when(F.col("batch_id") == batch_id, F.col("ts"))).alias("_first"),
+        F.max(F.when(F.col("batch_id") == batch_id, F.col("ts"))).alias("_last"))
+    start = F.coalesce(F.col("_before") + step, F.col("_first"))
+    return (ends.select(start.alias("_start"), "_last").where(F.col("_start") <= F.col("_last"))
+            .select(F.explode(F.sequence("_start", "_last", step)).alias("ts")))
+
+
 def _score(spark, fresh, batch_id, bucket_path, outbox_path, delivered_path, channel,
            score_from, score_until, grain_minutes, lookback_days) -> None:
     if score_from is not None:
@@ -73,7 +91,7 @@ def _score(spark, fresh, batch_id, bucket_path, outbox_path, delivered_path, cha
                                  F.col("metric").alias("subject"), "ts", "body")
     outbox = ob.read_outbox_store(spark, outbox_path)
     ob.deliver(spark, ob.not_yet_delivered(candidates, outbox), outbox_path,
-               f"{delivered_path}/batch_id={batch_id}", replace_staging=True)
+               f"{delivered_path}/batch_id={batch_id}")
 
 
 def run_stream_alerts(spark: SparkSession, events: DataFrame, work_path: str, outbox_path: str,
@@ -101,10 +119,12 @@ def run_stream_alerts(spark: SparkSession, events: DataFrame, work_path: str, ou
 
 def read_delivered(spark: SparkSession, work_path: str) -> DataFrame:
     """All outbox rows the stream has appended, across its batches."""
-    schema = T.StructType(list(CHAT_OUTBOX.fields) + [T.StructField("batch_id", T.LongType())])
+    schema = T.StructType(list(CHAT_OUTBOX.fields) + [T.StructField("batch_id", T.LongType()),
+                                                      T.StructField("attempt", T.StringType())])
     try:
         rows = spark.read.schema(schema).parquet(f"{work_path}/delivered")
     except AnalysisException:
         rows = spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                         for f in schema.fields])
-    return rows.select(*ob.MESSAGE_COLUMNS)
+    # A batch that was stopped before it reached the outbox is staged again when it is replayed.
+    return rows.dropDuplicates(ob.KEYS).select(*ob.MESSAGE_COLUMNS)
