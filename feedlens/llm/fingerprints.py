@@ -85,7 +85,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     tops = (docs.select(key.alias("key")).withColumn("run", run_of(bounds, F.col("key")))
             .groupBy("run").agg(F.max("key").alias("key")).orderBy("run").collect())
     ends = {top.key: after.run for top, after in zip(tops, tops[1:] + tops[:1])}
-    guests = F.create_map(*[F.lit(x) for pair in ends.items() for x in pair]) if ends else F.lit(None)
+    guests = F.create_map(*[F.lit(x) for pair in ends.items() for x in pair]) if ends else F.lit(None).cast("map<bigint,int>")
     dealt = (docs.withColumn("key", key).withColumn("run", run_of(bounds, F.col("key")))
              .withColumn("runs", F.when(F.col("key").isin(list(ends)),
                                         F.array("run", F.element_at(guests, F.col("key"))))
