@@ -22,6 +22,7 @@ from zlib import crc32
 
 from feedlens.llm.page_blocks import Block, page_blocks
 from feedlens.llm.text_bytes import slices
+from feedlens.session import new_work_path
 from feedlens.sources.tables import table_path
 
 
@@ -91,9 +92,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     text.  Pages with NULL url form one site.
     """
     pages = pages.select("page_id", "url", "html").withColumn("site", site_of(F.col("url")))
-    noise = (style_tree(pages.select("site", "html"))
-             .where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
-             .groupBy("site").agg(F.collect_list("path").alias("noise")))
+    # Once written, the table's size is known: if it is small it is broadcast, and no page is shuffled.
+    path = new_work_path(pages.sparkSession, "site-noise")
+    (style_tree(pages.select("site", "html"))
+     .where((F.col("importance") < LEAST_IMPORTANCE) & (F.col("pages") >= LEAST_PAGES))
+     .groupBy("site").agg(F.collect_list("path").alias("noise")).write.parquet(path))
+    noise = pages.sparkSession.read.schema("site string, noise array<bigint>").parquet(path)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "html"):
