@@ -14,6 +14,7 @@ compared with each other, so no link between components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +33,7 @@ ORDERS = 2
 SKETCH_BITS = 19
 BLOCKS = 32
 BUCKETS_PER_PARTITION = 4
+CELLS_PER_PARTITION = 16
 
 
 def _shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,21 +153,41 @@ def _shared_prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: i
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough, by exact comparison."""
+    """The pairs ``(a, b)`` whose sets are similar enough, by exact comparison.
+
+    Pairs are dealt over a grid of cells by both members, and each text goes
+    once to every cell that needs it.  So a text in very many pairs is sent to
+    one row or column of the grid at most, not along with every pair.
+    """
+    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = math.isqrt(CELLS_PER_PARTITION * partitions) + 1
+    line = lambda name: F.pmod(F.xxhash64(name), F.lit(side))
+    dealt = pairs.select((line("a") * side + line("b")).alias("cell"), "a", "b")
+    needed = dealt.select("cell", F.col("a").alias("id")).union(dealt.select("cell", "b")).distinct()
+    rows = (needed.join(texts, "id").select("cell", F.lit(False).alias("is_pair"), F.col("id").alias("a"),
+                                            F.lit(None).cast("long").alias("b"), "text")
+            .union(dealt.select("cell", F.lit(True), "a", "b", F.lit(None).cast("string"))))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices([batch], "a_text"):
-                for part in slices([part], "b_text"):
-                    (a, a_rows), (b, b_rows) = (_shingle_sets(part.column(c), words) for c in ("a_text", "b_text"))
-                    common = np.array([len(np.intersect1d(
-                        a[a_rows[i]:a_rows[i + 1]], b[b_rows[i]:b_rows[i + 1]], assume_unique=True))
-                        for i in range(part.num_rows)])
-                    union = np.diff(a_rows) + np.diff(b_rows) - common
-                    yield part.select(["a", "b"]).filter(pa.array(100 * common >= percent * union))
-
-    side = lambda name: texts.select(F.col("id").alias(name), F.col("text").alias(f"{name}_text"))
-    return (pairs.join(side("b"), "b").join(side("a"), "a")
-            .select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long"))
+        cell, sets = None, {}
+        for part in slices(batches):
+            hashes, ranges = _shingle_sets(part.column("text"), words)
+            links = []
+            for i, (at, is_pair, a, b) in enumerate(zip(*(part.column(c).to_pylist() for c in (
+                    "cell", "is_pair", "a", "b")))):
+                if at != cell:
+                    cell, sets = at, {}
+                if not is_pair:
+                    sets[a] = hashes[ranges[i]:ranges[i + 1]].copy()
+                    continue
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                    links.append((a, b))
+            if links:
+                yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*links)], names=["a", "b"])
+
+    return (rows.repartition("cell").sortWithinPartitions("cell", "is_pair")
+            .mapInArrow(compare, "a long, b long"))
 
 
 def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
