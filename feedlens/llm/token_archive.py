@@ -25,7 +25,6 @@ All arrays are little-endian; those without a width above have 32 bits.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
