@@ -7,9 +7,12 @@ orders put rare tokens first, by a counting sketch of fixed size over all
 documents, and differ in how they arrange tokens of like rarity.
 
 Large groups of near copies are never expanded into all pairs.  Equal sets are
-one node from the start.  All members of a token's group are first compared
-with one pivot, and only members that did not link to the same pivot are then
-compared with each other, so no link between components is lost.
+one node from the start, and all members of a token's group are first compared
+with one pivot.  Members of a large group are then described by how they differ
+from a set in the group's middle.  Two sets that differ little from it are
+linked without a comparison; two that differ more can only be linked if they
+share some of their differences, which few do.  So no link is lost, and members
+that miss each other narrowly are not compared one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
@@ -34,6 +37,8 @@ SKETCH_BITS = 19
 BLOCKS = 32
 BUCKETS_PER_PARTITION = 4
 CELLS_PER_PARTITION = 16
+LARGE_GROUP = 32
+MIDDLE_OF = 31
 
 
 def _shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +204,79 @@ def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)").select("a", "b"))
 
 
+def _middles(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """Per pivot a set in the middle of its members: the shingles that most of a few members have.
+
+    The choice only steers the work; any other set would lead to the same links.
+    """
+    place = F.row_number().over(Window.partitionBy("pivot").orderBy(F.xxhash64("id"), "id"))
+    few = members.withColumn("place", place).where(F.col("place") <= MIDDLE_OF)
+
+    def middle(group: pa.Table) -> pa.Table:
+        hashes, counts = np.unique(np.concatenate([
+            _shingle_sets(chunk, words)[0] for chunk in group.column("text").chunks]), return_counts=True)
+        return pa.table({"pivot": group.column("pivot")[:1].cast(pa.int64()), "middle": pa.array(
+            [hashes[2 * counts > group.num_rows].tobytes()], pa.binary())})
+
+    return (few.join(texts, "id").select("pivot", "text").groupBy("pivot")
+            .applyInArrow(middle, "pivot long, middle binary"))
+
+
+def _differences(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """How each member differs from the middle of its pivot's group.
+
+    ``n_diff`` counts the shingles that only one of the two has, and ``diff``
+    lists them where they are at most half the member's size.  ``excess`` is
+    scaled such that two members link exactly if ``2 * (100 + percent)`` times
+    their number of common differences reaches the sum of their excesses.
+    """
+    rows = (members.join(_middles(members, texts, words), "pivot").join(texts, "id")
+            .select("pivot", "id", "middle", "text"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, ranges = _shingle_sets(part.column("text"), words)
+            sizes = np.diff(ranges)
+            diffs = [np.setxor1d(hashes[start:end], np.frombuffer(middle.as_buffer(), np.uint64), assume_unique=True)
+                     for start, end, middle in zip(ranges[:-1], ranges[1:], part.column("middle"))]
+            counts = np.array([len(diff) for diff in diffs], dtype=np.int64)
+            yield pa.record_batch({
+                "pivot": part.column("pivot"), "id": part.column("id"), "n_diff": pa.array(counts),
+                "excess": pa.array((100 + percent) * counts - (100 - percent) * sizes, pa.int64()),
+                "diff": pa.array([diff.view(np.int64) if 2 * len(diff) <= size else None
+                                  for diff, size in zip(diffs, sizes)], pa.list_(pa.int64()))})
+
+    return rows.mapInArrow(compare, "pivot long, id long, n_diff long, excess long, diff array<long>")
+
+
+def _sure_links(near: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` from each group's most central member to those that need no common difference.
+
+    Two members that link without one both link to the most central member too.
+    """
+    core = near.groupBy("pivot").agg(F.min(F.struct("excess", "id")).alias("core"))
+    return (near.join(core, "pivot").where("id != core.id and excess + core.excess <= 0")
+            .select(F.col("core.id").alias("a"), F.col("id").alias("b")))
+
+
+def _sharing_differences(near: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different stars that may have enough differences in common.
+
+    Differences are ordered by how many members have them.  ``left`` counts
+    those from one on, so the first common one bounds how many there can be.
+    """
+    tokens = near.select("pivot", "id", "star", "excess", F.explode("diff").alias("token"))
+    common = tokens.groupBy("pivot", "token").agg(F.count("*").alias("members")).where("members > 1")
+    last_first = Window.partitionBy("pivot", "id").orderBy(F.desc("members"), F.desc("token"))
+    placed = tokens.join(common, ["pivot", "token"]).withColumn("left", F.row_number().over(last_first))
+    one, two = (placed.select("pivot", "token", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "star", "excess", "left")])
+                for side in "ab")
+    return (one.join(two, ["pivot", "token"])
+            .where("a_id < b_id and a_star != b_star and a_excess + b_excess > 0")
+            .where(f"{2 * (100 + percent)} * least(a_left, b_left) >= a_excess + b_excess")
+            .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word n-gram sets reach a Jaccard similarity.
 
@@ -233,19 +311,35 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order")
     pivot_links = stored(_links(_in_all_orders(to_pivot, sets, percent), texts, words, percent), "pivot-links")
 
-    hung = pivot_links.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("star"))
-    labelled = (shared.select("token_order", "token", "id").join(hung, "id", "left")
-                .withColumn("star", F.coalesce("star", "id")))
+    members_of = shared.select("pivot", "id").distinct().join(candidates.select("id"), "id")
+    large = members_of.groupBy("pivot").agg(F.count("*").alias("members")).where(f"members > {LARGE_GROUP}")
+    differences = stored(_differences(members_of.join(large.select("pivot"), "pivot"), texts, words, percent),
+                         "differences")
+    sure_links = stored(_sure_links(differences.where("diff is not null")), "sure-links")
+
+    hung = (sure_links.withColumn("rank", F.lit(0)).union(pivot_links.withColumn("rank", F.lit(1)))
+            .groupBy(F.col("b").alias("id")).agg(F.min(F.struct("rank", "a"))["a"].alias("star")))
+    starred = lambda frame: frame.join(hung, "id", "left").withColumn("star", F.coalesce("star", "id"))
+    sharing = _sharing_differences(starred(differences.where("diff is not null")), percent)
+
+    labelled = starred(shared)
     mixed = (labelled.groupBy("token_order", "token").agg(F.min("star").alias("low"), F.max("star").alias("high"))
              .where("low != high").select("token_order", "token"))
-    rest = labelled.join(mixed, ["token_order", "token"]).join(sets.select("id", "n_shingles"), "id")
-    one, two = (rest.select("token_order", "token", F.col("id").alias(c), F.col("star").alias(f"{c}_star"),
-                            F.col("n_shingles").alias(f"{c}_n")) for c in "ab")
-    across = (one.join(two, ["token_order", "token"])
-              .where(f"a < b and a_star != b_star and 100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)"))
-    other_links = stored(_links(_in_all_orders(across, sets, percent), texts, words, percent), "other-links")
-
-    linked = connected_components(pivot_links.union(other_links))
+    rest = (labelled.join(mixed, ["token_order", "token"]).join(sets.select("id", "n_shingles"), "id")
+            .join(differences.select("pivot", "id", "n_diff", F.col("diff").isNotNull().alias("is_near")),
+                  ["pivot", "id"], "left").withColumn("is_near", F.coalesce("is_near", F.lit(False))))
+    one, two = (rest.select("token_order", "token", *[F.col(c).alias(f"{side}_{c}") for c in (
+        "id", "star", "n_shingles", "n_diff", "is_near")]) for side in "ab")
+    across = (one.where("not a_is_near").join(two, ["token_order", "token"])
+              .where("(a_id < b_id or b_is_near) and a_star != b_star")
+              .where(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
+              .where(f"coalesce({100 + percent} * abs(a_n_diff - b_n_diff)"
+                     f" <= {100 - percent} * (a_n_shingles + b_n_shingles), true)")
+              .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"), "token_order"))
+    others = _in_all_orders(across, sets, percent).union(sharing).distinct()
+    other_links = stored(_links(others, texts, words, percent), "other-links")
+
+    linked = connected_components(pivot_links.union(sure_links).union(other_links))
     placed = sets.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.select("id", "component").join(names, "component").select("id", "component_id")

@@ -77,24 +77,46 @@ def test_matching_statistics_are_those_of_the_suffix_order():
         assert match[b] == len(os.path.commonprefix([raw[a:], raw[b:]]))
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_near_duplicates_match_brute_force(docs, nothing, size, percent):
+def linked_groups(texts: dict[int, str], size: int, percent: int) -> dict[int, tuple[int, int]]:
+    """Set size and smallest reachable doc_id of every text, from all pairs."""
     sets = {}
-    for doc_id, text in BY_ID.items():
+    for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
         sets[doc_id] = {tuple(words[i:i + size]) for i in range(max(len(words) - size + 1, min(1, len(words))))}
     label = {i: i for i in sets}
     for a in sorted(sets):
         for b in sets:
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= percent * len(sets[a] | sets[b]):
+            if label[a] != label[b] and both and 100 * both >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((label[a], label[b]))
                 label = {i: low if x == high else x for i, x in label.items()}
+    return {i: (len(sets[i]), label[i]) for i in sets}
+
+
+@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
+def test_near_duplicates_match_brute_force(docs, nothing, size, percent):
     rows = ngram_join.near_duplicates(docs, size, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), label[i]) for i in sets}
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == linked_groups(BY_ID, size, percent)
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_large_groups_of_narrow_misses_match_brute_force(spark):
+    # Invented families: edited copies of a text and of a changed version of it, many just below the threshold.
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in rng.integers(0, 500, 150)]
+    changed = base[:60] + [f"v{i}" for i in range(6)] + base[66:]
+    texts = {}
+    for doc_id in range(400):
+        words = list(changed if doc_id % 3 == 0 else base)
+        for place in rng.integers(0, 150, rng.integers(0, 9)):
+            words[place] = f"e{rng.integers(0, 40)}"
+        texts[doc_id] = " ".join(words[:150 - doc_id % 5])
+    rows = ngram_join.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 90)
+    wanted = linked_groups(texts, 3, 90)
+    assert 20 < len({group for _, group in wanted.values()}) < 380
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows.collect()} == wanted
+
+
 def test_fingerprints_estimate_likeness(docs, nothing):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order = sorted(BY_ID, reverse=True)
