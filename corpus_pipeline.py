@@ -18,6 +18,7 @@ from feedlens.llm.ngram_join import near_duplicates
 from feedlens.llm.quality import KEEP_SCORE, fit_quality, score_quality
 from feedlens.llm.repeats import without_repeats
 from feedlens.llm.segmentation import segment_documents
+from feedlens.llm.steps import write_step
 from feedlens.session import new_work_path
 from feedlens.sources.tables import table_path
 
@@ -65,6 +66,5 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     work = new_work_path(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{work}/{number}")
-        docs = spark.read.parquet(f"{work}/{number}")
+        docs = write_step(stage(spark, docs, tables_dir), f"{work}/{number}")
     return docs

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
+from feedlens.llm.steps import write_step
 from feedlens.llm.text_bytes import (distinct_per_row, mix, seeded, shingles, slices, text_buffer,
                                      word_hashes)
 from feedlens.session import new_work_path
@@ -37,7 +38,7 @@ SKETCH_BITS = 19
 BLOCKS = 32
 BUCKETS_PER_PARTITION = 4
 CELLS_PER_PARTITION = 16
-LARGE_GROUP = 32
+MOST_PARTNERS = 32
 MIDDLE_OF = 31
 
 
@@ -204,6 +205,19 @@ def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame
             .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)").select("a", "b"))
 
 
+def _crowded(members: DataFrame) -> DataFrame:
+    """Members ``(pivot, id)`` of the groups in which each has many others of another star, on average.
+
+    A set in several of these groups is a member of the largest alone, so its text is sent once.
+    """
+    stars = members.groupBy("pivot", "star").agg(F.count("*").alias("n"))
+    crowds = (stars.groupBy("pivot").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("same"))
+              .where(F.col("all") * F.col("all") - F.col("same") > MOST_PARTNERS * F.col("all")).select("pivot", "all"))
+    homes = members.join(crowds, "pivot").groupBy("id").agg(F.max(F.struct("all", "pivot"))["pivot"].alias("pivot"))
+    large = homes.groupBy("pivot").agg(F.count("*").alias("n")).where(F.col("n") > MOST_PARTNERS)
+    return homes.join(large, "pivot").select("pivot", "id")
+
+
 def _middles(members: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Per pivot a set in the middle of its members: the shingles that most of a few members have.
 
@@ -293,8 +307,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     work = new_work_path(spark, "ngram-join")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
+        return write_step(frame, f"{work}/{name}")
 
     summaries = stored(_summaries(docs, words), "summaries")
     rarity = _rarity(summaries.where("block is not null").select("block", "counts"))
@@ -311,31 +324,32 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order")
     pivot_links = stored(_links(_in_all_orders(to_pivot, sets, percent), texts, words, percent), "pivot-links")
 
-    members_of = shared.select("pivot", "id").distinct().join(candidates.select("id"), "id")
-    large = members_of.groupBy("pivot").agg(F.count("*").alias("members")).where(f"members > {LARGE_GROUP}")
-    differences = stored(_differences(members_of.join(large.select("pivot"), "pivot"), texts, words, percent),
-                         "differences")
-    sure_links = stored(_sure_links(differences.where("diff is not null")), "sure-links")
+    def starred(frame: DataFrame, *links: DataFrame) -> DataFrame:
+        """Rows with the node that their set is linked to, from the first links that have one, else the set itself."""
+        for rank, found in enumerate(links):
+            frame = frame.join(found.groupBy(F.col("b").alias("id")).agg(F.min("a").alias(f"star{rank}")), "id", "left")
+        stars = [f"star{rank}" for rank in range(len(links))]
+        return frame.withColumn("star", F.coalesce(*stars, "id")).drop(*stars)
 
-    hung = (sure_links.withColumn("rank", F.lit(0)).union(pivot_links.withColumn("rank", F.lit(1)))
-            .groupBy(F.col("b").alias("id")).agg(F.min(F.struct("rank", "a"))["a"].alias("star")))
-    starred = lambda frame: frame.join(hung, "id", "left").withColumn("star", F.coalesce("star", "id"))
-    sharing = _sharing_differences(starred(differences.where("diff is not null")), percent)
+    crowded = _crowded(starred(shared.select("pivot", "id").distinct().join(candidates.select("id"), "id"), pivot_links))
+    differences = stored(_differences(crowded, texts, words, percent), "differences")
+    near = differences.where("diff is not null")
+    sure_links = stored(_sure_links(near), "sure-links")
+    sharing = _sharing_differences(starred(near, sure_links, pivot_links), percent)
 
-    labelled = starred(shared)
+    labelled = starred(shared, sure_links, pivot_links)
     mixed = (labelled.groupBy("token_order", "token").agg(F.min("star").alias("low"), F.max("star").alias("high"))
              .where("low != high").select("token_order", "token"))
     rest = (labelled.join(mixed, ["token_order", "token"]).join(sets.select("id", "n_shingles"), "id")
-            .join(differences.select("pivot", "id", "n_diff", F.col("diff").isNotNull().alias("is_near")),
-                  ["pivot", "id"], "left").withColumn("is_near", F.coalesce("is_near", F.lit(False))))
+            .join(differences.select("id", F.col("pivot").alias("home"), "n_diff",
+                                     F.col("diff").isNotNull().alias("is_near")), "id", "left"))
     one, two = (rest.select("token_order", "token", *[F.col(c).alias(f"{side}_{c}") for c in (
-        "id", "star", "n_shingles", "n_diff", "is_near")]) for side in "ab")
-    across = (one.where("not a_is_near").join(two, ["token_order", "token"])
-              .where("(a_id < b_id or b_is_near) and a_star != b_star")
+        "id", "star", "n_shingles", "home", "n_diff", "is_near")]) for side in "ab")
+    across = (one.join(two, ["token_order", "token"]).where("a_id < b_id and a_star != b_star")
               .where(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
-              .where(f"coalesce({100 + percent} * abs(a_n_diff - b_n_diff)"
-                     f" <= {100 - percent} * (a_n_shingles + b_n_shingles), true)")
-              .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b"), "token_order"))
+              .where(f"coalesce(a_home != b_home, true) or not (a_is_near and b_is_near) and "
+                     f"{100 + percent} * abs(a_n_diff - b_n_diff) <= {100 - percent} * (a_n_shingles + b_n_shingles)")
+              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "token_order"))
     others = _in_all_orders(across, sets, percent).union(sharing).distinct()
     other_links = stored(_links(others, texts, words, percent), "other-links")
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.doc_order import order_key
+from feedlens.llm.steps import write_step
 from feedlens.llm.text_bytes import (merge_spans, mix, prefix_hashes, slices, span_hashes, text_buffer,
                                      window_hashes)
 from feedlens.session import new_work_path
@@ -266,8 +267,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     work = new_work_path(spark, "repeats")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{work}/{name}")
-        return spark.read.schema(frame.schema).parquet(f"{work}/{name}")
+        return write_step(frame, f"{work}/{name}")
 
     docs = docs.select(order_key(F.col("doc_id")).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     found = stored(_whole_repeats(docs, length), "found")
