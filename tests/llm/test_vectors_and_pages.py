@@ -57,3 +57,14 @@ def test_importance_tells_slogans_from_texts(spark):
     paths = {block.text[:3]: block.path for block in page_blocks("<div>Same</div><p>Own 1</p>")}
     importance = {r.path: r.importance for r in style_tree(pages).collect()}
     assert importance[paths["Sam"]] < 0.05 and importance[paths["Own"]] > 0.8
+
+
+def test_notices_within_articles_are_removed_and_copied_articles_stay(spark):
+    # Invented pages: one site repeats a slogan in each article, the other holds copies of one article.
+    page = "<article><h1>Title {0}</h1><p>Own text {0}</p><div class='tagline'>News since 1999</div></article>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(8)]
+    rows += [(10 + i, f"http://b.org/{i}", page.format("of all")) for i in range(8)]
+    texts = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [texts[i] for i in range(8)] == [f"Title {i}\nOwn text {i}" for i in range(8)]
+    assert {texts[10 + i] for i in range(8)} == {"Title of all\nOwn text of all\nNews since 1999"}
