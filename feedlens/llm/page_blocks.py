@@ -11,6 +11,7 @@ from zlib import crc32
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*+(?:(?:"[^"]*"|'[^']*')[^>"']*+)*+)>|<[!?][^>]*>""",
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_MARKS = re.compile(r"""(?<!\S)(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
@@ -27,6 +28,11 @@ _APART_NAMES = frozenset(
     "notice notices sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus respond "
     "share sharing social related recommended newsletter subscribe subscription popup modal pagination pager "
     "complementary contentinfo footer masthead search login signup".split())
+# Within an article the words above can be its subject, so only these whole classes and roles count.
+_APART_MARKS = frozenset(
+    "ad ads advert adverts advertisement advertising adsbygoogle ad-slot ad-container ad-banner form search-form "
+    "login-form signup-form subscribe-form newsletter-form comment-form comment-respond comment comments comment-list "
+    "commentlist comments-area".split())
 
 
 @dataclass
@@ -45,8 +51,10 @@ def _is_apart(name: str, attributes: str, main: bool) -> bool:
         return True
     if name in ("html", "body", "main") or "=" not in attributes:
         return False
+    if main:
+        return any(not _APART_MARKS.isdisjoint("".join(value).lower().split()) for value in _MARKS.findall(attributes))
     words = {word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(value).lower())}
-    return not words.isdisjoint(_APART_NAMES) or "header" in words and not main
+    return not words.isdisjoint(_APART_NAMES) or "header" in words
 
 
 def page_blocks(html: str) -> list[Block]:

@@ -68,3 +68,11 @@ def test_notices_within_articles_are_removed_and_copied_articles_stay(spark):
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [texts[i] for i in range(8)] == [f"Title {i}\nOwn text {i}" for i in range(8)]
     assert {texts[10 + i] for i in range(8)} == {"Title of all\nOwn text of all\nNews since 1999"}
+
+
+def test_names_that_tell_an_articles_subject_do_not_remove_it():
+    # Invented page.
+    blocks = page_blocks("<article><h2 id='social-impact'>Impact</h2><section id='related-work' class='search-methods'>Work"
+                         "</section><div class='wide ad'>Buy</div><div role=form>Name</div><ol class='comment-list'><li>First!"
+                         "</ol></article><div class='social-links'>Follow</div>")
+    assert [block.text for block in blocks if not block.apart] == ["Impact", "Work"]
