@@ -12,6 +12,11 @@ run-compressed Burrows-Wheeler transform that keeps, for the head of each run,
 its text position and its match with the suffix before it.  One pass over the
 text streams the matching statistics of all other positions from these
 samples, and matches of ``length`` bytes or more are marked.
+
+An anchor with more contexts than one index should hold, such as one in a
+licence line, has them dealt over blocks with an index each.  A block passes on
+the earliest place of each string, and all places of a string but the earliest
+of all blocks are marked.
 """
 
 from __future__ import annotations
@@ -209,9 +214,13 @@ def matching_statistics(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, length[last] - (np.arange(len(text)) - last)
 
 
-def repeated_strings(contexts: list[bytes], owner: np.ndarray, start: np.ndarray,
-                     length: int) -> tuple[np.ndarray, ...]:
-    """Spans of each owner covered by strings of ``length`` bytes that also start earlier."""
+def repeated_strings(contexts: list[bytes], owner: np.ndarray, start: np.ndarray, length: int,
+                     anchor: np.ndarray, crowded: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+    """Spans of each owner covered by strings of ``length`` bytes that also start earlier.
+
+    Also returns, for contexts that are ``crowded``, the strings that belong to
+    their anchor: owner, earliest start, anchor and hash of each.
+    """
     sizes = np.array([len(c) for c in contexts])
     text = np.frombuffer(b"\0".join(contexts) + b"\0", dtype=np.uint8)
     begins = np.concatenate([[0], np.cumsum(sizes + 1)])
@@ -225,33 +234,83 @@ def repeated_strings(contexts: list[bytes], owner: np.ndarray, start: np.ndarray
     earliest = np.repeat(np.minimum.reduceat(rank[order], classes), np.diff(np.append(classes, len(text))))
     again = np.zeros(len(text), dtype=bool)
     again[order] = rank[order] > earliest
+    first = whole & ~again & crowded[row]
     again &= whole
-    return merge_spans(owner[row[again]], place[again], place[again] + length)
-
-
-def _compared_repeats(contexts: DataFrame, length: int) -> DataFrame:
+    if first.any():
+        prefix = prefix_hashes(text)
+        lowest = _sliding(window_hashes(prefix, ANCHOR), length - ANCHOR + 1, np.minimum)
+        first = np.flatnonzero(first)
+        first = first[lowest[first] == anchor[row[first]].view(np.uint64)]
+        hashes = span_hashes(prefix, first, first + length).view(np.int64)
+    else:
+        first = hashes = np.zeros(0, dtype=np.int64)
+    return (merge_spans(owner[row[again]], place[again], place[again] + length),
+            (owner[row[first]], place[first], anchor[row[first]], hashes))
+
+
+def _later_places(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans as they are, and one for each place of a string that is not its earliest."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earliest = np.zeros((4, 0), dtype=np.int64)
+        for batch in batches:
+            yield batch.filter(batch.column("end").is_valid()).select(["doc_id", "start", "end"])
+            batch = batch.filter(batch.column("end").is_null())
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate([earliest, [batch.column(name).to_numpy(zero_copy_only=False)
+                                              for name in ("string", "anchor", "doc_id", "start")]], axis=1)
+            new = np.append(True, (rows[:2, 1:] != rows[:2, :-1]).any(axis=0))
+            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            _, _, doc_id, start = rows[:, (rows[2:] != rows[2:, first]).any(axis=0)]
+            yield pa.record_batch(list(merge_spans(doc_id, start, start + length)), names=["doc_id", "start", "end"])
+            earliest = rows[:, first[-1:]]
+
+    return (pieces.repartition(F.coalesce("string", "doc_id"))
+            .sortWithinPartitions("string", "anchor", "doc_id", "start")
+            .mapInArrow(mark, "doc_id long, start long, end long"))
+
+
+def crowded_anchors(asked: DataFrame, length: int) -> DataFrame:
+    """Anchors with too many contexts for one index, and the number of blocks for them."""
+    most = max(1, INDEX_BYTES // (2 * length - ANCHOR))
+    return (asked.groupBy("anchor").count().where(F.col("count") > most)
+            .select("anchor", F.ceil(F.col("count") / most).alias("blocks")))
+
+
+def _compared_repeats(contexts: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
     """Repeated spans among the contexts that share an anchor."""
-    def search(rows: dict[str, list]) -> pa.RecordBatch:
-        spans = repeated_strings(rows["context"], np.array(rows["doc_id"]), np.array(rows["start"]), length)
-        return pa.record_batch({name: pa.array(values, pa.int64())
-                                for name, values in zip(("doc_id", "start", "end"), spans)})
+    names = ("doc_id", "start", "end", "anchor", "string")
+
+    def search(rows: dict[str, list]) -> Iterator[pa.RecordBatch]:
+        spans, strings = repeated_strings(rows["context"], np.array(rows["doc_id"]), np.array(rows["start"]), length,
+                                          np.array(rows["anchor"]), np.array(rows["block"]) >= 0)
+        for doc_id, start, *others in ((*spans, None, None), (*strings[:2], None, *strings[2:])):
+            yield pa.record_batch([pa.nulls(len(doc_id), pa.int64()) if column is None else pa.array(column, pa.int64())
+                                   for column in (doc_id, start, *others)], names=names)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: dict[str, list] = {"anchor": [], "doc_id": [], "start": [], "context": []}
+        rows: dict[str, list] = {"anchor": [], "block": [], "doc_id": [], "start": [], "context": []}
         size = 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in rows)):
-                if size > INDEX_BYTES and row[0] != rows["anchor"][-1]:
-                    yield search(rows)
+                if size > INDEX_BYTES and row[:2] != (rows["anchor"][-1], rows["block"][-1]):
+                    yield from search(rows)
                     rows, size = {name: [] for name in rows}, 0
                 for values, value in zip(rows.values(), row):
                     values.append(value)
-                size += len(row[3])
+                size += len(row[4])
         if size:
-            yield search(rows)
+            yield from search(rows)
 
-    return (contexts.repartition("anchor").sortWithinPartitions("anchor")
-            .mapInArrow(index, "doc_id long, start long, end long"))
+    dealt = not crowded.isEmpty()
+    if dealt:
+        contexts = contexts.join(F.broadcast(crowded), "anchor", "left").withColumn(
+            "block", F.coalesce(F.pmod(F.xxhash64("doc_id", "start"), "blocks"), F.lit(-1))).drop("blocks")
+    else:
+        contexts = contexts.withColumn("block", F.lit(-1))
+    pieces = (contexts.repartition("anchor", "block").sortWithinPartitions("anchor", "block")
+              .mapInArrow(index, ", ".join(f"{name} long" for name in names)))
+    return _later_places(pieces, length) if dealt else pieces.select("doc_id", "start", "end")
 
 
 def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -293,7 +352,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     contexts = texts.join(asked, "doc_id").mapInArrow(
         surround, "anchor long, doc_id long, start long, context binary")
-    spans = spans.union(_compared_repeats(contexts, length)).groupBy("doc_id").agg(
+    crowded = stored(crowded_anchors(found.where("anchor is not null"), length), "crowded")
+    spans = spans.union(_compared_repeats(contexts, crowded, length)).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

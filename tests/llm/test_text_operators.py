@@ -68,6 +68,33 @@ def test_repeats_match_brute_force(docs, nothing):
     assert repeats.cut_repeats(nothing).count() == 0
 
 
+def test_contexts_of_a_common_line_are_compared_in_small_blocks(spark, monkeypatch):
+    # Invented texts around one line; some share more than the line.
+    rng, line = np.random.default_rng(3), "This made-up line stands in every text and is longer than a hundred bytes, " * 2
+    letters = lambda n: "".join(rng.choice(list("abcdefgh "), n))
+    shared = [letters(60) for _ in range(5)]
+    texts = [letters(90) + shared[i % 5] + line[:120] + shared[i % 3] + letters(90) for i in range(300)]
+    search = repeats.repeated_strings
+
+    def search_few(contexts, *columns):
+        assert sum(map(len, contexts)) < 20_000
+        return search(contexts, *columns)
+
+    monkeypatch.setattr(repeats, "INDEX_BYTES", 5_000)
+    monkeypatch.setattr(repeats, "repeated_strings", search_few)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    removed = {r.doc_id: (r.n_removed, r.kept_sha256) for r in repeats.cut_repeats(docs).collect()}
+    seen: set[str] = set()
+    for i, text in enumerate(texts):
+        gone = np.zeros(len(text), dtype=bool)
+        for start in range(len(text) - 99):
+            if text[start:start + 100] in seen:
+                gone[start:start + 100] = True
+            seen.add(text[start:start + 100])
+        kept = "".join(c for c, out in zip(text, gone) if not out)
+        assert removed[i] == (gone.sum(), hashlib.sha256(kept.encode()).hexdigest())
+
+
 def test_matching_statistics_are_those_of_the_suffix_order():
     text = np.frombuffer(b"abracadabra\0abracadabrb\0banana\0", dtype=np.uint8)
     order, match = repeats.matching_statistics(text)
