@@ -199,30 +199,35 @@ class Segmenter(PieceStore):
 
 
 def segment_documents(docs: DataFrame, model_file: str, count: int = BEST) -> DataFrame:
-    """The best segmentation of every text and the scores of the ``count`` best.
+    """The ``count`` best segmentations of every text.
 
-    Returns ``doc_id, ids, n_tokens, scores, is_exact``: ids as little-endian
-    unsigned 32-bit integers, scores from best to worst, and whether decoding
-    the ids gives the text.  A space is put before every text, as the
+    Returns ``doc_id, ids, n_tokens, scores, changes, is_exact``: ids of the best
+    as little-endian unsigned 32-bit integers, scores from best to worst, and
+    whether decoding the ids gives the text.  ``changes`` tells for each score
+    how its segmentation differs from the best: the ``length`` tokens from
+    ``start`` on are replaced by ``ids``, all places being those of the best.  A space is put before every text, as the
     vocabulary's words begin with one; characters without a piece become
     bytes.  An empty or NULL text has no ids and one score of 0.
     """
     vocabulary = Vocabulary.load(model_file)
+    changed = pa.list_(pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})))
 
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _kept_segmenter(vocabulary)
-        searched: dict[str, list[float]] = {}
+        searched: dict[str, list[tuple[float, list[int]]]] = {}
         for part in slices(batches):
             column = pc.fill_null(part.column("text"), "")
             spaced = pc.if_else(pc.equal(pc.binary_length(column), 0), "", pc.binary_join_element_wise(" ", column, ""))
             piece, begins, ends, rows = segmenter.pieces(spaced)
             ids, ranges = segmenter.gather(piece, rows)
             total, loss = np.concatenate([[0], np.cumsum(segmenter.score[piece])]), segmenter.loss[piece]
+            sizes = np.diff(segmenter.starts)[piece]
+            token = np.concatenate([[0], np.cumsum(sizes)])
             texts = spaced.to_pylist()
             out = []
             for i, text in enumerate(texts):
                 first, last = rows[i], rows[i + 1]
-                losses = [0.0]
+                found: list[tuple[float, list[tuple[int, int, list[int]]]]] = [(0.0, [])]
                 raw = None
                 for at in np.argsort(loss[first:last], kind="stable")[:count - 1] + first if last > first else ():
                     raw = raw or text.encode()
@@ -231,18 +236,24 @@ def segment_documents(docs: DataFrame, model_file: str, count: int = BEST) -> Da
                         if len(searched) > WORDS_AT_ONCE:
                             searched.clear()
                         paths = segmenter.best_paths(word, count)
-                        searched[word] = [paths[0][0] - score for score, _ in paths]
-                    losses = sorted(a + b for a in losses for b in searched[word])[:count]
+                        known = ids[token[at]:token[at + 1]].tolist()
+                        searched[word] = [(paths[0][0] - score, path) for score, path in paths if path != known][:count - 1]
+                    place = int(token[at] - token[first]), int(sizes[at])
+                    found += [(loss + more, [*changes, (*place, path)])
+                              for loss, changes in found for more, path in searched[word]]
+                    found = sorted(found, key=lambda one: one[0])[:count]
                 own = ids[ranges[i]:ranges[i + 1]]
                 best = total[last] - total[first]
-                out.append((own.astype("<u4").tobytes(), len(own), [best - x for x in losses],
-                            segmenter.decode(own) == text[1:]))
+                out.append((own.astype("<u4").tobytes(), len(own), [best - loss for loss, _ in found],
+                            [[dict(zip(("start", "length", "ids"), change)) for change in sorted(changes)]
+                             for _, changes in found], segmenter.decode(own) == text[1:]))
             yield pa.record_batch([part.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(
-                zip(*out), (pa.binary(), pa.int64(), pa.list_(pa.float64()), pa.bool_())))],
-                names=["doc_id", "ids", "n_tokens", "scores", "is_exact"])
+                zip(*out), (pa.binary(), pa.int64(), pa.list_(pa.float64()), changed, pa.bool_())))],
+                names=["doc_id", "ids", "n_tokens", "scores", "changes", "is_exact"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        segment, "doc_id long, ids binary, n_tokens long, scores array<double>, is_exact boolean")
+        segment, "doc_id long, ids binary, n_tokens long, scores array<double>, "
+        "changes array<array<struct<start: int, length: int, ids: array<int>>>>, is_exact boolean")
 
 
 _kept: list[Segmenter] = []
@@ -256,8 +267,8 @@ def _kept_segmenter(vocabulary: Vocabulary) -> Segmenter:
 
 
 def document_segments(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Segmentation of all documents: token count, checksum of the ids and the four best scores."""
+    """Segmentation of all documents: token count, checksum of the best ids, and the four best with their scores."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     return segment_documents(docs, f"{folder}/piece_bpe_32k.model").select(
-        "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "scores", "is_exact")
+        "doc_id", "n_tokens", F.crc32("ids").alias("ids_crc32"), "scores", "changes", "is_exact")

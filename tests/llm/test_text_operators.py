@@ -209,6 +209,24 @@ def test_segmentation_is_exact_and_ordered(docs, nothing):
     assert segmentation.segment_documents(nothing, file).count() == 0
 
 
+def test_all_of_the_best_segmentations_are_given(docs):
+    file = f"{TOKENIZERS}/piece_bpe_32k.model"
+    segmenter = segmentation.Segmenter(segmentation.Vocabulary.load(file))
+    score = segmenter.vocabulary.scores
+    for row in segmentation.segment_documents(docs, file).collect():
+        best, text = np.frombuffer(row.ids, dtype="<u4").tolist(), BY_ID[row.doc_id]
+        every = []
+        for changes in row.changes:
+            ids = list(best)
+            for change in reversed(changes):
+                ids[change.start:change.start + change.length] = change.ids
+            every.append(ids)
+        assert every[0] == best and len(every) == len(row.scores) == len(set(map(tuple, every)))
+        assert not text or all(segmenter.decode(np.array(ids)) == text for ids in every)
+        for ids, total in zip(every, row.scores):
+            assert np.isnan(score[ids]).any() or np.isclose(score[ids].sum(), total)
+
+
 def test_mix_reaches_its_margins(spark, docs, nothing):
     cells = spark.createDataFrame(
         [(s, l, t, 1000 + 700 * i * j + 90 * t) for i, s in enumerate("abc") for j, l in enumerate(["en", "de", None])
