@@ -6,7 +6,8 @@ languages, then of the topics, over and over until all three hold.  Documents
 are then sampled with their cell's probability, so the sample has the target
 shares in expectation.
 
-Topics are clusters of word use, fitted on a bounded sample of documents.
+Topics are clusters of word use, fitted on all documents: in each round, tasks
+add up the documents nearest to each centre, and only these sums leave them.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.llm.steps import write_step
 from feedlens.llm.text_bytes import slices, text_buffer, word_hashes
+from feedlens.session import new_work_path
 from feedlens.sources.tables import table_path
 
 
 TOPICS = 8
-SAMPLE_ROWS = 5_000
 FEATURES = 512
+FIT_ROUNDS = 25
+UNIT = 1 << 30
 MARGINS = ("source", "lang", "topic")
 ROUNDS_AT_ONCE = 4
 MOST_ROUNDS = 40
@@ -46,30 +50,81 @@ def _directions(use: np.ndarray, usual: np.ndarray) -> np.ndarray:
     return own / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-9)
 
 
-def fit_topics(docs: DataFrame, topics: int = TOPICS, sample_rows: int = SAMPLE_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """Spherical k-means on about ``sample_rows`` documents: usual word use and the topics' directions."""
+def _stored_use(batch: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(batch.column("use").to_pylist()), np.float16).reshape(-1, FEATURES).astype(float)
+
+
+def _sums(uses: DataFrame, usual: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of documents nearest to each centre, and the sum of their directions.
+
+    Directions are added as whole numbers of ``1 / UNIT``, so the sums do not
+    depend on how the documents are dealt over tasks.
+    """
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), FEATURES + 1), dtype=np.int64)
+        for batch in batches:
+            points = _directions(_stored_use(batch), usual)
+            nearest = np.argmax(points @ centres.T, axis=1)
+            whole = np.rint(points * UNIT).astype(np.int64)
+            for i in np.unique(nearest):
+                sums[i, 0] += (nearest == i).sum()
+                sums[i, 1:] += whole[nearest == i].sum(axis=0)
+        used = np.flatnonzero(sums[:, 0])
+        yield pa.record_batch({"centre": pa.array(used, pa.int32()),
+                               "sums": pa.array([sums[i].tobytes() for i in used], pa.binary())})
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for centre, part in zip(batch.column("centre").to_pylist(), batch.column("sums").to_pylist()):
+                sums[centre] = sums.get(centre, 0) + np.frombuffer(part, np.int64)
+        yield pa.record_batch({"centre": pa.array(list(sums), pa.int32()),
+                               "sums": pa.array([part.tobytes() for part in sums.values()], pa.binary())})
+
+    schema = "centre int, sums binary"
+    total = np.zeros((len(centres), FEATURES + 1), dtype=np.int64)
+    for row in uses.mapInArrow(add, schema).repartition("centre").mapInArrow(unite, schema).collect():
+        total[row.centre] = np.frombuffer(row.sums, np.int64)
+    return total[:, 0], total[:, 1:] / UNIT
+
+
+def _farthest(uses: DataFrame, usual: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Direction of the document that is least like any centre; of several, the first by word use."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likeness = np.round((_directions(_stored_use(batch), usual) @ centres.T).max(axis=1, initial=-1.0), 9)
+            least = np.flatnonzero(likeness == likeness.min(initial=2.0))
+            use = min((batch.column("use")[int(i)].as_py() for i in least), default=None)
+            if use is not None:
+                yield pa.record_batch({"likeness": pa.array([likeness.min()]), "use": pa.array([use], pa.binary())})
+
+    row = uses.mapInArrow(measure, "likeness double, use binary").orderBy("likeness", "use").first()
+    return _directions(np.frombuffer(row.use, np.float16).astype(float)[None], usual)
+
+
+def fit_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[np.ndarray, np.ndarray]:
+    """Spherical k-means on all documents: usual word use and the topics' directions."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             use, words = word_use(part.column("text"))
-            yield pa.record_batch({"use": pa.array([row.astype(np.float32).tobytes() for row in use[words > 0]],
+            yield pa.record_batch({"use": pa.array([row.tobytes() for row in use[words > 0].astype(np.float16)],
                                                    pa.binary())})
 
-    share = min(1.0, sample_rows / max(docs.select("doc_id").count(), 1))
-    sample = docs.select("doc_id", "text").where(
-        F.pmod(F.xxhash64("doc_id", F.lit("topics")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = sample.mapInArrow(measure, "use binary").orderBy("use").toPandas()["use"]
-    if not len(rows):
+    uses = write_step(docs.select("text").mapInArrow(measure, "use binary"),
+                      new_work_path(docs.sparkSession, "word-use"))
+    (count,), total = _sums(uses, np.zeros(FEATURES), np.zeros((1, FEATURES)))
+    if not count:
         return np.zeros(FEATURES), np.zeros((1, FEATURES))
-    use = np.array([np.frombuffer(row, np.float32) for row in rows], dtype=float)
-    usual = (use / np.linalg.norm(use, axis=1, keepdims=True)).mean(axis=0)
-    points = _directions(use, usual)
-    centres = points[:1]
-    while len(centres) < min(topics, len(points)):
-        centres = np.vstack([centres, points[np.argmin((points @ centres.T).max(axis=1))]])
-    for _ in range(25):
-        nearest = np.argmax(points @ centres.T, axis=1)
-        sums = np.stack([points[nearest == i].sum(axis=0) if (nearest == i).any() else c for i, c in enumerate(centres)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+    usual = total[0] / count
+    centres = np.zeros((0, FEATURES))
+    while len(centres) < min(topics, count):
+        centres = np.vstack([centres, _farthest(uses, usual, centres)])
+    for _ in range(FIT_ROUNDS):
+        counts, sums = _sums(uses, usual, centres)
+        sums = np.where(counts[:, None] > 0, sums, centres)
+        before, centres = centres, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        if np.allclose(before, centres, rtol=0, atol=1e-9):
+            break
     return usual, centres
 
 

@@ -242,6 +242,18 @@ def test_mix_reaches_its_margins(spark, docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_topics_are_fitted_on_every_document(spark):
+    # Invented texts: 12,000 on one topic, and five on a topic of their own.
+    own = {1_007 + 2_000 * i: i + 1 for i in range(5)}
+    texts = [" ".join(f"{'abcdef'[own.get(i, 0)]}{j}" for j in range(30)) for i in range(12_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    topics = mixing.fit_topics(docs, topics=6)
+    found = {r.doc_id: r.topic for r in mixing.with_topics(docs, topics).select("doc_id", "topic").collect()}
+    assert len({found[i] for i in own}) == 5
+    assert len({found[i] for i in found if i not in own}) == 1
+    assert all(np.allclose(a, b) for a, b in zip(topics, mixing.fit_topics(docs.repartition(3), topics=6)))
+
+
 def test_quality_model_learns_from_good_texts_alone(spark, nothing):
     # Invented texts: plain ones are good, ones full of signs are bad.
     rng = np.random.default_rng(2)
