@@ -41,7 +41,6 @@ from feedlens.sources.tables import table_path
 
 END_ID = 2
 SHARD_IDS = 2_000_000
-ROUNDS = 6
 MIN_COUNT = 16
 CELL_BITS = 20
 
@@ -58,7 +57,7 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     symbols, starts = ids.astype(np.uint32), starts.copy()
     terminals = int(ids.max(initial=0)) + 1
     rules, expansions = np.zeros((0, 2), dtype=np.uint32), np.ones(terminals, dtype=np.uint32)
-    for _ in range(ROUNDS):
+    while True:
         pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         cells = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
         often = np.bincount(cells, minlength=1 << CELL_BITS)[cells] >= MIN_COUNT

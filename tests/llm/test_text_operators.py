@@ -195,6 +195,14 @@ def test_grammar_compresses_and_expands():
             ids[start:stop].tolist()
 
 
+def test_each_copy_of_a_long_document_becomes_one_symbol():
+    document = np.random.default_rng(5).permutation(10_000)
+    ids = np.tile(document, 40)
+    symbols, _, terminals, rules, _ = token_archive.compress(ids, np.arange(40) * len(document))
+    assert len(symbols) == 40
+    assert token_archive.expand(symbols, terminals, rules).tolist() == ids.tolist()
+
+
 def test_segmentation_is_exact_and_ordered(docs, nothing):
     file = f"{TOKENIZERS}/piece_bpe_32k.model"
     rows = segmentation.segment_documents(docs, file).collect()
