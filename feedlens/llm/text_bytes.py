@@ -103,9 +103,18 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and each row's range among them."""
-    solid = ~_SPACE[data]
+def to_lower(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               in_word: np.ndarray = ~_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and each row's range among them.
+
+    ``in_word`` tells for each byte value whether it belongs to a word.
+    """
+    solid = in_word[data]
     before = np.zeros(len(data), dtype=bool)
     before[1:] = solid[:-1]
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
