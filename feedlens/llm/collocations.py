@@ -32,6 +32,7 @@ MIN_COUNT = 10
 FIRST_FRONTIER = 200_000
 FRONTIER_GROWTH = 16
 BITMAP_BITS = 26
+SHARES = 64
 NO_LANGUAGE = "und"
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
@@ -198,7 +199,10 @@ def mine_phrases(docs: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, c
         "first", "second", (F.floor(F.col("n") * 1e6 / F.col("n_first")) + 1).alias("bound")), f"{work}/bounds")
     n_pairs = bounds.count()
     frequent = bitmap(bounds)
-    rank = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    # A language's phrases are ranked in shares first, so no task sorts all of them.
+    order = F.desc("score"), F.desc("a"), F.col("phrase")
+    in_share = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(SHARES))).orderBy(*order)
+    rank = Window.partitionBy("lang").orderBy(*order)
     out, size, wave = None, FIRST_FRONTIER, 0
     while True:
         least = 0 if size >= n_pairs else bounds.agg(F.percentile_approx("bound", 1 - size / n_pairs, 10_000)).first()[0]
@@ -207,6 +211,7 @@ def mine_phrases(docs: DataFrame, top: int = 2000, min_count: int = MIN_COUNT, c
         totals = phrases.where("phrase is null").select("lang", F.col("a").alias("n"))
         best = write_step(
             score_phrases(phrases.where("phrase is not null"), counts, covered).where(F.col("score") >= least)
+            .withColumn("rank", F.row_number().over(in_share)).where(F.col("rank") <= top)
             .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= top).join(totals, "lang")
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"), f"{work}/best-{wave}")
         if not least:
