@@ -181,8 +181,8 @@ def ab_report(spark: SparkSession, tables_dir: str, level: float = LEVEL, alpha:
 # Reference SQL (DuckDB) -------------------------------------------------------
 # DuckDB has no t distribution or erfc, so the reference p-values integrate
 # the densities with Simpson's rule on SIMPSON_STEPS intervals:
-#   t test:  I_x(a, 1/2) = 2 / B(a, 1/2) * integral_{sqrt(1-x)}^{1} (1 - v^2)^(a-1) dv,
-#            with a = df / 2 and x = df / (df + t^2);
+#   t test:  I_x(a, 1/2) = 2 / B(a, 1/2) * integral_0^w 2 s sin(s^2)^(df-1) ds,
+#            with a = df / 2, x = df / (df + t^2) and w^2 = pi / 2 - asin(sqrt(1 - x));
 #   normal:  erfc(z / sqrt 2) = 2 * integral_{z}^{z+12} phi(s) ds.
 
 SIMPSON_STEPS = 20000
@@ -262,14 +262,13 @@ t AS (
 grid AS (
   SELECT i, CASE WHEN i = 0 OR i = {m} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END AS wt
   FROM range(0, {m} + 1) r(i)),
-q AS (SELECT k, df / 2 AS a, abs(t) / sqrt(df + t * t) AS lo FROM t WHERE t IS NOT NULL),
+q AS (SELECT k, df / 2 AS a, sqrt(pi() / 2 - asin(abs(t) / sqrt(df + t * t))) AS w FROM t WHERE t IS NOT NULL),
 pv AS (
   SELECT q.k,
-         least(1.0, 2.0 / exp(lgamma(q.a) + lgamma(0.5) - lgamma(q.a + 0.5))
-           * (1 - q.lo) / {m} / 3
-           * sum(g.wt * pow(greatest(0.0, 1 - pow(q.lo + g.i * (1 - q.lo) / {m}, 2)),
-                            q.a - 1))) AS p_value
-  FROM q, grid g GROUP BY q.k, q.a, q.lo)
+         least(1.0, 2.0 / exp(lgamma(q.a) + lgamma(0.5) - lgamma(q.a + 0.5)) * q.w / {m} / 3
+           * sum(g.wt * 2 * g.i * q.w / {m}
+                 * pow(greatest(1e-300, sin(pow(g.i * q.w / {m}, 2))), 2 * q.a - 1))) AS p_value
+  FROM q, grid g GROUP BY q.k, q.a, q.w)
 SELECT t.k, CAST(t.n_a AS BIGINT) AS n_a, CAST(t.n_b AS BIGINT) AS n_b, t.mean_a, t.mean_b,
        t.t, t.df, pv.p_value
 FROM t LEFT JOIN pv ON t.k IS NOT DISTINCT FROM pv.k
@@ -463,6 +462,12 @@ def tests_by_segment_sql(dimension: str = "os", start_day=START_DAY, end_day=END
       FROM kinds LEFT JOIN t ON kinds.k IS NOT DISTINCT FROM t.k AND kinds.test = t.test"""
 
 
+def tests_by_dimension_sql(dimension: str, start_day=START_DAY, end_day=END_DAY) -> str:
+    """The tests by segment of one dimension, named in a column."""
+    return (f"SELECT '{dimension}' AS dimension, segment, test, n_a, n_b, statistic, p_value "
+            f"FROM ({tests_by_segment_sql(dimension, start_day, end_day)}) s")
+
+
 def report_sql(level: float = LEVEL, alpha: float = ALPHA, n_buckets: int = BUCKETS,
                start_day=START_DAY, end_day=END_DAY) -> str:
     window = {"start_day": start_day, "end_day": end_day}
