@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.literals import literal_rows
 from feedlens.operators import experiment as ex
+from feedlens.operators.aa_splits import TRANSFORMS, false_alarms, random_split_tests
 from feedlens.sources.tables import read_feed
 
 START_DAY = "2025-03-10"
@@ -22,6 +23,7 @@ SEED = 20250310
 ALPHA = 5.0
 BUCKETS = 50
 LEVEL = 0.05
+SPLITS = 1000
 
 
 def ab_user_ctr(spark: SparkSession, tables_dir: str, start_day=START_DAY, end_day=END_DAY,
@@ -178,6 +180,19 @@ def ab_report(spark: SparkSession, tables_dir: str, level: float = LEVEL, alpha:
                         .alias("significant"))
 
 
+def ab_aa_check(spark: SparkSession, tables_dir: str, splits: int = SPLITS, seed: int = SEED, level: float = LEVEL,
+                alpha: float = ALPHA, n_buckets: int = BUCKETS, start_day=START_DAY, end_day=END_DAY) -> DataFrame:
+    """How often each test of the report finds a difference between random halves of the control group.
+
+    A sound test does so in a share of about ``level`` of all splits.
+    """
+    units = ex.user_ctr(read_feed(spark, tables_dir), start_day, end_day, (CONTROL,))
+    found = false_alarms(random_split_tests(units, splits, seed, alpha, n_buckets), level)
+    rows = literal_rows(spark, [(name, test) for name in TRANSFORMS for test in ("welch", "mann_whitney")],
+                        [("transform", "string"), ("test", "string")])
+    return rows.join(found, ["transform", "test"], "left").fillna(0, ["splits", "false_alarms"])
+
+
 # Reference SQL (DuckDB) -------------------------------------------------------
 # DuckDB has no t distribution or erfc, so the reference p-values integrate
 # the densities with Simpson's rule on SIMPSON_STEPS intervals:
