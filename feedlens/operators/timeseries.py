@@ -307,7 +307,8 @@ def complete_alerts(alerts: DataFrame, checks: DataFrame, grain_minutes: int = 1
                                   F.to_date(CHECK).cast("timestamp_ntz"))
     expected = checks.select(CHECK, last_closed.alias("_ts"),
                              F.explode(F.array(*[F.lit(m) for m in metrics])).alias("metric"))
-    defaults = {"ts": F.col("_ts"), "alert": F.lit(False), "status": F.lit("no_forecast")}
+    defaults = {"ts": F.col("_ts"), "alert": F.lit(False), "status": F.lit("no_forecast"),
+                "deviation": F.lit("n/a")}
     return expected.join(alerts, [CHECK, "metric"], "left").select(
         *[F.coalesce(F.col(c), defaults[c]).alias(c) if c in defaults else F.col(c)
           for c in alerts.columns])

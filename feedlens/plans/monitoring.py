@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.time import as_date, as_timestamp
 from feedlens.operators import timeseries as tsm
+from feedlens.operators.alert_breakdown import DIMENSIONS, explain_alerts
 from feedlens.sources import outbox as ob
-from feedlens.sources.tables import read_feed
+from feedlens.sources.tables import read_feed, read_outbox
 
 AS_OF = "2025-03-30 19:30:00"
 HISTORY_DAY = "2025-03-30"
@@ -149,6 +150,17 @@ def alert_candidates(spark: SparkSession, tables_dir: str, as_of, channel: str,
         F.col("metric").alias("subject"), "ts", "body")
 
 
+def delivered_alerts(outbox: DataFrame) -> DataFrame:
+    """Distinct (metric, ts) of the alerts in an outbox."""
+    return (outbox.where((F.col("kind") == "alert") & F.col("subject").isin(tsm.METRICS) & F.col("ts").isNotNull())
+            .select(F.col("subject").alias("metric"), "ts").distinct())
+
+
+def alert_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which audience segments and experiment groups moved the metric of every delivered alert."""
+    return explain_alerts(delivered_alerts(read_outbox(spark, tables_dir)), read_feed(spark, tables_dir), GRAIN)
+
+
 def anomaly_alert_run(spark: SparkSession, tables_dir: str, outbox_path: str,
                       staging_path: str, as_of=AS_OF, channel: str = CHANNEL) -> DataFrame:
     """Deliver each new alert of the check once to the outbox; return what was appended."""
@@ -328,3 +340,43 @@ def monitoring_sql(name: str, checks=None, level_fallback: bool = False,
 def alert_run_sql(as_of=AS_OF, channel: str = CHANNEL) -> str:
     messages = monitoring_sql("mon_messages", [as_of])
     return ALERT_RUN_SQL.format(channel=channel, messages=messages)
+
+
+BREAKDOWN_SQL = """
+WITH alerts AS (
+  SELECT DISTINCT subject AS metric, ts FROM chat_outbox
+  WHERE kind = 'alert' AND subject IN ('users', 'views', 'likes', 'ctr')
+    AND ts - INTERVAL 7 DAY >= (SELECT min(time) FROM feed_actions)),
+windows AS (SELECT ts, unnest(range(0, 8)) AS days_back FROM (SELECT DISTINCT ts FROM alerts)),
+e AS (
+  SELECT w.ts, w.days_back, f.*
+  FROM windows w JOIN feed_actions f
+    ON f.time >= w.ts - to_days(CAST(w.days_back AS INTEGER))
+   AND f.time < w.ts - to_days(CAST(w.days_back AS INTEGER)) + INTERVAL 15 MINUTE),
+long AS ({segments}),
+s AS (
+  SELECT ts, dimension, segment, days_back = 0 AS now, count(DISTINCT (user_id, days_back)) AS users,
+         count(*) FILTER (WHERE action = 'view') AS views, count(*) FILTER (WHERE action = 'like') AS likes
+  FROM long GROUP BY 1, 2, 3, 4),
+p AS (
+  SELECT ts, dimension, segment,
+         coalesce(sum(users) FILTER (WHERE now), 0) AS u1, coalesce(sum(users) FILTER (WHERE NOT now), 0) / 7.0 AS u0,
+         coalesce(sum(views) FILTER (WHERE now), 0) AS v1, coalesce(sum(views) FILTER (WHERE NOT now), 0) / 7.0 AS v0,
+         coalesce(sum(likes) FILTER (WHERE now), 0) AS l1, coalesce(sum(likes) FILTER (WHERE NOT now), 0) / 7.0 AS l0
+  FROM s GROUP BY 1, 2, 3),
+m AS (
+  SELECT a.metric, p.ts, dimension, segment,
+         CAST(CASE a.metric WHEN 'users' THEN u1 WHEN 'views' THEN v1 WHEN 'likes' THEN l1
+              ELSE l1 / nullif(v1, 0) * 100.0 END AS DOUBLE) AS value,
+         CAST(CASE a.metric WHEN 'users' THEN u0 WHEN 'views' THEN v0 WHEN 'likes' THEN l0
+              ELSE l0 / nullif(v0, 0) * 100.0 END AS DOUBLE) AS expected
+  FROM p JOIN alerts a ON a.ts = p.ts)
+SELECT *, value - expected AS change FROM m
+"""
+
+
+def breakdown_sql() -> str:
+    segments = " UNION ALL ".join(
+        f"SELECT ts, days_back, user_id, action, '{d}' AS dimension, CAST({d} AS VARCHAR) AS segment FROM e"
+        for d in DIMENSIONS)
+    return BREAKDOWN_SQL.format(segments=segments)

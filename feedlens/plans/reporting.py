@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.time import midnight
 from feedlens.operators import reporting as rpt
+from feedlens.operators.retention import cohort_retention
 from feedlens.plans.sqltext import date_literal, day_bounds
 from feedlens.sources import outbox as ob
 from feedlens.sources.tables import read_feed, read_messages, read_outbox
 
 AS_OF = "2025-03-31"
 CHANNEL = "kpi-digest"
+RETENTION_AS_OF = "2025-04-07"
 
 
 def rpt_new_users(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
@@ -63,6 +65,11 @@ def _kpis(spark, tables_dir, as_of):
                           activity)
 
 
+def user_retention(spark: SparkSession, tables_dir: str, as_of=RETENTION_AS_OF) -> DataFrame:
+    """Share of each day's newcomers, by acquisition source, who are active on every later day."""
+    return cohort_retention(read_feed(spark, tables_dir), read_messages(spark, tables_dir), as_of)
+
+
 def rpt_day_over_day(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
     """Nine KPIs on the report day with the previous day and the change."""
     return rpt.day_over_day(_kpis(spark, tables_dir, as_of), as_of)
@@ -311,3 +318,27 @@ def kpi_report_run_sql(as_of=AS_OF, channel: str = CHANNEL) -> str:
 
 def first_delivery_sql() -> str:
     return FIRST_DELIVERY_SQL
+
+
+RETENTION_SQL = """
+WITH joins AS (
+  SELECT user_id, source, CAST(min(time) AS DATE) AS cohort_day
+  FROM feed_actions WHERE time < {as_of} GROUP BY 1, 2),
+days AS (
+  SELECT user_id, CAST(time AS DATE) AS day FROM feed_actions WHERE time < {as_of}
+  UNION SELECT user_id, CAST(time AS DATE) FROM message_actions WHERE time < {as_of}),
+cohorts AS (SELECT cohort_day, source, count(*) AS cohort_users FROM joins GROUP BY 1, 2),
+grid AS (
+  SELECT *, unnest(range(0, {as_of} - cohort_day)) AS day_offset FROM cohorts),
+active AS (
+  SELECT cohort_day, source, day - cohort_day AS day_offset, count(*) AS n
+  FROM joins JOIN days USING (user_id) WHERE day >= cohort_day GROUP BY 1, 2, 3)
+SELECT g.cohort_day, g.source, CAST(g.day_offset AS INTEGER) AS day_offset, g.cohort_users,
+       coalesce(a.n, 0) AS active_users, coalesce(a.n, 0) / CAST(g.cohort_users AS DOUBLE) AS retention
+FROM grid g LEFT JOIN active a
+  ON g.cohort_day = a.cohort_day AND g.source IS NOT DISTINCT FROM a.source AND g.day_offset = a.day_offset
+"""
+
+
+def retention_sql(as_of=RETENTION_AS_OF) -> str:
+    return RETENTION_SQL.format(as_of=date_literal(as_of))
