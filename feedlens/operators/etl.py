@@ -20,10 +20,12 @@ at segment level they count sender-receiver pairs, and a user with two
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.time import on_days
+from feedlens.functions.time import as_timestamp, midnight, ntz_lit, on_days
 
 MEASURES = ["views", "likes", "messages_received", "messages_sent",
             "users_received", "users_sent"]
@@ -38,6 +40,28 @@ def _on_days(events: DataFrame, start_day, end_day) -> DataFrame:
     return events.where(on_days("time", start_day, end_day))
 
 
+def changed_days(feed: DataFrame, messages: DataFrame, since, before: dt.date) -> list[dt.date]:
+    """Days before ``before`` that ended, or gained events, since a time; ascending."""
+    recent = (F.col("received_at") > ntz_lit(since)) | (F.col("time") >= midnight(as_timestamp(since)))
+    days = [rows.where(recent & (F.col("time") < midnight(before))).select(F.to_date("time").alias("day")).distinct()
+            for rows in (feed, messages)]
+    return sorted(row.day for row in days[0].union(days[1]).distinct().collect())
+
+
+def on_any_day(events: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Events of the given days, as few ranges of time that reach the Parquet scan."""
+    runs: list[list[dt.date]] = []
+    for day in days:
+        if runs and day - runs[-1][1] == dt.timedelta(days=1):
+            runs[-1][1] = day
+        else:
+            runs.append([day, day])
+    wanted = F.lit(False)
+    for first, last in runs:
+        wanted = wanted | on_days("time", first, last)
+    return events.where(wanted)
+
+
 def daily_feed(feed: DataFrame, start_day, end_day) -> DataFrame:
     """Likes and views per (event_date, user_id, gender, age, os).
 

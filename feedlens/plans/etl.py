@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.time import on_days
+from feedlens.functions.time import as_timestamp, ntz_lit, on_days
 from feedlens.operators import etl
-from feedlens.plans.sqltext import day_bounds
-from feedlens.sources.store import read_days, write_days
+from feedlens.plans.sqltext import day_bounds, ts_literal
+from feedlens.sources.store import days_between, read_days, write_days
 from feedlens.sources.tables import SEGMENT_DAILY, read_feed, read_messages
 
 START_DAY = "2025-03-03"
 END_DAY = "2025-03-09"
+SINCE, UNTIL = "2025-03-30 05:00:00", "2025-03-31 05:00:00"
 
 
 def etl_feed(spark: SparkSession, tables_dir: str, start_day=START_DAY,
@@ -71,13 +72,33 @@ def load_daily_segments(spark: SparkSession, tables_dir: str, target_path: str,
     """
     rollup = etl.daily_segments(read_feed(spark, tables_dir), read_messages(spark, tables_dir),
                                 start_day, end_day)
-    write_days(to_stored_segments(rollup), target_path, "event_day", start_day, end_day)
+    write_days(to_stored_segments(rollup), target_path, "event_day", days_between(start_day, end_day))
+    return read_segment_store(spark, target_path)
+
+
+def refresh_late_segments(spark: SparkSession, tables_dir: str, target_path: str, since=SINCE,
+                          until=UNTIL) -> DataFrame:
+    """Roll up again every complete day that gained events since the previous run, and replace it.
+
+    ``since`` and ``until`` are the times of the previous run and this one;
+    events received after ``until`` do not exist yet.  Days that ended since
+    the previous run are due in any case.  One scan of what arrived or
+    happened since then finds the due days, and only their events are read
+    again.  Returns the whole stored table after the run.
+    """
+    feed, messages = (rows.where(F.col("received_at") <= ntz_lit(until))
+                      for rows in (read_feed(spark, tables_dir), read_messages(spark, tables_dir)))
+    days = etl.changed_days(feed, messages, since, as_timestamp(until).date())
+    rollup = etl.segment_rollup(etl.user_activity(
+        etl.daily_feed(etl.on_any_day(feed, days), None, None),
+        etl.daily_messages(etl.on_any_day(messages, days), None, None)))
+    write_days(to_stored_segments(rollup), target_path, "event_day", days)
     return read_segment_store(spark, target_path)
 
 
 def read_segment_store(spark: SparkSession, target_path: str) -> DataFrame:
     """The stored segment table, in its contract columns."""
-    return read_days(spark, target_path, SEGMENT_STORE).select(*SEGMENT_DAILY.fieldNames())
+    return read_days(spark, target_path, SEGMENT_STORE, "event_day").select(*SEGMENT_DAILY.fieldNames())
 
 
 def segment_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,3 +296,27 @@ def segment_stale_sql(start_day=None, end_day=None) -> str:
     where = "WHERE event_date >= {start} AND event_date < {end_next}".format(**bounds)
     return SEGMENT_STALE_SQL.format(rollup=segment_rollup_sql(start_day, end_day),
                                     stored_where=where)
+
+
+LATE_REFRESH_SQL = """
+WITH f AS (SELECT * FROM feed_actions WHERE received_at <= {until}),
+m AS (SELECT * FROM message_actions WHERE received_at <= {until}),
+due AS (
+  SELECT day FROM (SELECT CAST(time AS DATE) AS day, received_at FROM f
+                   UNION ALL SELECT CAST(time AS DATE), received_at FROM m) e
+  WHERE day < CAST({until} AS DATE)
+  GROUP BY day HAVING day >= CAST({since} AS DATE) OR max(received_at) > {since}),
+fresh AS ({rollup})
+SELECT * FROM segment_daily WHERE CAST(event_date AS DATE) NOT IN (SELECT day FROM due)
+UNION ALL
+SELECT CAST(event_date AS TIMESTAMP) AS event_date, gender, os, age,
+       CAST(views AS INTEGER) AS views, CAST(likes AS INTEGER) AS likes,
+       CAST(messages_received AS INTEGER) AS messages_received, CAST(messages_sent AS INTEGER) AS messages_sent,
+       CAST(users_received AS INTEGER) AS users_received, CAST(users_sent AS INTEGER) AS users_sent
+FROM fresh WHERE CAST(event_date AS DATE) IN (SELECT day FROM due)
+"""
+
+
+def late_refresh_sql(since=SINCE, until=UNTIL) -> str:
+    rollup = segment_rollup_sql("1900-01-01", "2900-01-01").replace("feed_actions", "f").replace("message_actions", "m")
+    return LATE_REFRESH_SQL.format(since=ts_literal(since), until=ts_literal(until), rollup=rollup)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from feedlens.functions.literals import literal_rows
 from feedlens.operators import experiment as ex
 from feedlens.operators.aa_splits import TRANSFORMS, false_alarms, random_split_tests
+from feedlens.session import new_work_path
+from feedlens.sources.store import write_and_read
 from feedlens.sources.tables import read_feed
 
 START_DAY = "2025-03-10"
@@ -121,6 +123,24 @@ def ab_bucket_histogram(spark: SparkSession, tables_dir: str, bins: int = 20,
                         (CONTROL, TREATMENT), "buckets")
 
 
+def ab_sample_histograms(spark: SparkSession, tables_dir: str, bins: int = 50, replicates: int = REPLICATES,
+                         seed: int = SEED, alpha: float = ALPHA, **window) -> DataFrame:
+    """Histograms of the samples behind the tests: bootstrapped group CTR, its difference and smoothed user CTR."""
+    work = new_work_path(spark, "sample-histograms")
+    # Both are read several times: for the edges and for the counts.
+    units = write_and_read(ab_user_ctr(spark, tables_dir, **window), f"{work}/units")
+    reps = write_and_read(ex.poisson_bootstrap(units, replicates=replicates, seed=seed), f"{work}/replicates")
+    groups = (CONTROL, TREATMENT)
+    diffs = ex.bootstrap_difference(reps, *groups).withColumn(ex.GROUP, F.lit(0))
+    parts = [("bootstrap", ex.histogram(reps, "ctr", bins, groups, "n")),
+             ("difference", ex.histogram(diffs, "diff", "auto", (0,), "n")),
+             ("smoothed", ex.histogram(ex.smoothed_ctr(units, alpha), "smoothed_ctr", "auto", groups, "n"))]
+    series = F.when(F.col(ex.GROUP) == 0, "diff").otherwise(F.col(ex.GROUP).cast("string")).alias("series")
+    rows = [part.select(F.lit(name).alias("sample"), series, "bin", "lower", "upper", "n") for name, part in parts]
+    # Without values there are no edges.
+    return rows[0].union(rows[1]).union(rows[2]).where(F.col("lower").isNotNull())
+
+
 def ab_ctr_quantiles_approx(spark: SparkSession, tables_dir: str, **window) -> DataFrame:
     """Approximate deciles of user CTR per group."""
     return ex.approx_quantiles(ab_user_ctr(spark, tables_dir, **window), "ctr")

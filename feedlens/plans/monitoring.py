@@ -16,6 +16,7 @@ from feedlens.functions.time import as_date, as_timestamp
 from feedlens.operators import timeseries as tsm
 from feedlens.operators.alert_breakdown import DIMENSIONS, explain_alerts
 from feedlens.sources import outbox as ob
+from feedlens.sources.store import read_if_present
 from feedlens.sources.tables import read_feed, read_outbox
 
 AS_OF = "2025-03-30 19:30:00"
@@ -25,6 +26,8 @@ GRAIN = 15
 LOOKBACK = 30
 CHANNEL = "metric-alerts"
 
+CHART_SCHEMA = ("channel string, metric string, ts timestamp_ntz, hm string, prediction double, pred_low double, "
+                "pred_high double, actual double")
 ALERT_COLUMNS = ["metric", "ts", "value", "prediction", "pred_low", "pred_high",
                  "outlier_last", "outlier_prev", "alert", "status", "deviation"]
 
@@ -143,11 +146,14 @@ def mon_alert_days(spark: SparkSession, tables_dir: str, start_day=AUDIT_START_D
     return tsm.alert_summary(f.alerts)
 
 
+def _as_outbox_rows(messages: DataFrame, channel: str) -> DataFrame:
+    return messages.select(F.lit(channel).alias("channel"), F.lit("alert").alias("kind"),
+                           F.col("metric").alias("subject"), "ts", "body")
+
+
 def alert_candidates(spark: SparkSession, tables_dir: str, as_of, channel: str,
                      level_fallback: bool = False) -> DataFrame:
-    return _messages(spark, tables_dir, as_of, level_fallback).select(
-        F.lit(channel).alias("channel"), F.lit("alert").alias("kind"),
-        F.col("metric").alias("subject"), "ts", "body")
+    return _as_outbox_rows(_messages(spark, tables_dir, as_of, level_fallback), channel)
 
 
 def delivered_alerts(outbox: DataFrame) -> DataFrame:
@@ -169,6 +175,28 @@ def anomaly_alert_run(spark: SparkSession, tables_dir: str, outbox_path: str,
     return ob.deliver(spark, fresh, outbox_path, staging_path)
 
 
+def anomaly_alert_charts(spark: SparkSession, tables_dir: str, outbox_path: str, chart_path: str, staging_path: str,
+                         as_of=AS_OF, channel: str = CHANNEL) -> DataFrame:
+    """Deliver each new alert of the check once, together with its chart; return the charts of this run's alerts.
+
+    Charts are stored before the alerts are delivered, in one file that
+    appears when it is complete.  So a run that stops in between leaves charts
+    without their alert but never an alert without its chart, and the rerun
+    delivers the alert with the chart already stored.
+    """
+    keys = ["channel", "metric", "ts"]
+    check = fit(spark, tables_dir, as_of)
+    messages = tsm.alert_messages(check.alerts.where(F.col("alert")))
+    fresh = ob.not_yet_delivered(_as_outbox_rows(messages, channel), ob.read_outbox_store(spark, outbox_path))
+    alerts = fresh.select("channel", F.col("subject").alias("metric"), "ts")
+    stored = read_if_present(spark, chart_path, CHART_SCHEMA)
+    new = alerts.join(stored.select(*keys).distinct(), keys, "left_anti")
+    charts = new.join(tsm.chart_data(check.long, check.band), "metric").select(
+        *[F.col(column.split()[0]) for column in CHART_SCHEMA.split(", ")])
+    charts.coalesce(1).write.mode("append").parquet(chart_path)
+    delivered = ob.deliver(spark, fresh, outbox_path, staging_path).select(
+        "channel", F.col("subject").alias("metric"), "ts")
+    return read_if_present(spark, chart_path, CHART_SCHEMA).join(delivered, keys, "left_semi")
 
 
 # Reference SQL (DuckDB) -------------------------------------------------------
@@ -342,6 +370,16 @@ def alert_run_sql(as_of=AS_OF, channel: str = CHANNEL) -> str:
     return ALERT_RUN_SQL.format(channel=channel, messages=messages)
 
 
+ALERT_CHARTS_SQL = """
+SELECT a.channel, a.subject AS metric, a.ts, c.hm, c.prediction, c.pred_low, c.pred_high, c.actual
+FROM ({alerts}) a JOIN ({charts}) c ON a.subject = c.metric
+"""
+
+
+def alert_charts_sql(as_of=AS_OF, channel: str = CHANNEL) -> str:
+    return ALERT_CHARTS_SQL.format(alerts=alert_run_sql(as_of, channel), charts=monitoring_sql("mon_chart_data", [as_of]))
+
+
 BREAKDOWN_SQL = """
 WITH alerts AS (
   SELECT DISTINCT subject AS metric, ts FROM chat_outbox

@@ -12,6 +12,7 @@ from feedlens.operators.mixture import fit_like_rates
 from feedlens.operators.ranks import join_on_keys
 from feedlens.plans.experiment import CONTROL, END_DAY, LEVEL, START_DAY, TREATMENT, tests_by_dimension_sql
 from feedlens.session import new_work_path
+from feedlens.sources.store import write_and_read
 from feedlens.sources.tables import read_feed
 
 DIMENSIONS = ["os", "gender", "source", "age"]
@@ -37,18 +38,16 @@ def ab_treatment_subgroups(spark: SparkSession, tables_dir: str, output_path: st
     output = output_path or new_work_path(spark, "treatment-subgroups")
     rows = read_feed(spark, tables_dir).where(on_days("time", start_day, end_day) & (F.col(ex.GROUP) == group))
     # The only scan: a user's counts under each combination of traits.
-    (rows.groupBy("user_id", *DIMENSIONS)
-     .agg(F.count_if(F.col("action") == "like").alias("likes"), F.count_if(F.col("action") == "view").alias("views"))
-     .write.parquet(f"{output}/traits"))
-    traits = spark.read.parquet(f"{output}/traits")
+    traits = write_and_read(rows.groupBy("user_id", *DIMENSIONS).agg(
+        F.count_if(F.col("action") == "like").alias("likes"),
+        F.count_if(F.col("action") == "view").alias("views")), f"{output}/traits")
     units = traits.groupBy("user_id").agg(F.sum("likes").alias("likes"), F.sum("views").alias("views")).where("views > 0")
     fitted = fit_like_rates(units)
     rates = [(fitted.low_rate, fitted.high_rate, 1 - fitted.high_share, fitted.high_share)] if fitted else []
     columns = [(c, "double") for c in ("low_rate", "high_rate", "low_share", "high_share")]
     literal_rows(spark, rates or [(None,) * 4], columns).where("low_rate is not null").write.parquet(f"{output}/rates")
     p_high = fitted.p_high(F.col("likes"), F.col("views")) if fitted else F.lit(None).cast("double")
-    units.withColumn("p_high", p_high).write.parquet(f"{output}/users")
-    users = spark.read.parquet(f"{output}/users").select("user_id", "p_high")
+    users = write_and_read(units.withColumn("p_high", p_high), f"{output}/users").select("user_id", "p_high")
     return (by_dimension(traits, "user_id").distinct().join(users, "user_id")
             .groupBy("dimension", "segment")
             .agg(F.count(F.lit(1)).alias("users"), F.avg("p_high").alias("high_share")))
@@ -77,9 +76,7 @@ def ab_subgroup_study(spark: SparkSession, tables_dir: str, level: float = LEVEL
     units = (by_dimension(traits, ex.GROUP, "user_id", "likes", "views").groupBy(*keys, ex.GROUP, "user_id")
              .agg(F.sum("likes").alias("likes"), F.sum("views").alias("views"))
              .withColumn("ctr", F.try_divide("likes", "views").cast("double")))
-    work = new_work_path(spark, "subgroup-study")
-    units.write.parquet(work)
-    units = spark.read.parquet(work)
+    units = write_and_read(units, new_work_path(spark, "subgroup-study"))
     means = units.groupBy(*keys).agg(*[F.avg(F.when(F.col(ex.GROUP) == g, F.col("ctr"))).alias(name)
                                        for g, name in ((CONTROL, "mean_a"), (TREATMENT, "mean_b"))])
     tests = ex.complete_tests(ex.tests_long(units, "ctr", CONTROL, TREATMENT, by=keys), units, keys)

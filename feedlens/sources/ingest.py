@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.functions.time import on_days
-from feedlens.sources.store import read_days, write_days
+from feedlens.sources.store import days_between, read_days, write_days
 from feedlens.sources.tables import FEED_ACTIONS, MESSAGE_ACTIONS
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -71,14 +71,14 @@ def ingest(spark: SparkSession, raw_path: str, schema: T.StructType,
     """Validate the raw rows of ``[start_day, end_day]`` and store them by day.
 
     Rows without an event time cannot belong to a day; they are quarantined
-    under an empty day by every load, with the same content each time.
+    under an empty day by every load, replacing those of earlier loads.
     Returns the accepted rows of the range as stored.
     """
     raw = read_raw(spark, raw_path, schema)
     selected = raw.where(on_days("time", start_day, end_day) | F.col("time").isNull())
     checked = validate(selected, rules)
-    write_days(checked, store_path, "event_date", start_day, end_day,
-               partition_cols=["status"], extra_keys={"status": [ACCEPTED, REJECTED]})
+    write_days(checked, store_path, "event_date", [*days_between(start_day, end_day), None],
+               partition_cols=["status"])
     return read_accepted(spark, store_path, schema, start_day, end_day)
 
 
@@ -89,7 +89,7 @@ def _store_schema(schema: T.StructType) -> T.StructType:
 
 
 def read_store(spark: SparkSession, store_path: str, schema: T.StructType) -> DataFrame:
-    return read_days(spark, store_path, _store_schema(schema))
+    return read_days(spark, store_path, _store_schema(schema), "event_date")
 
 
 def read_accepted(spark: SparkSession, store_path: str, schema: T.StructType,

@@ -1,73 +1,108 @@
 """Day-partitioned Parquet stores that can be reloaded day by day.
 
-A store is a folder of Hive-style partitions, one per day.  Loading a range
-of days writes with dynamic partition overwrite: Spark stages the new files
-and, at job commit, replaces exactly the day partitions the job wrote.  A run
-that fails before the commit changes nothing.  The commit itself removes and
-renames day by day, so a run stopped within it can leave a day missing until
-the load is run again, which gives the same table.
-
-Every day of the loaded range also receives one marker row (all data columns
-NULL, ``is_day_marker`` true).  That guarantees each day of the range is
-written, so a day that has no rows any more is emptied instead of keeping
-stale rows.  Readers drop the markers.
+A store is a folder of Hive-style partitions, one per day.  A load adds its
+files beside the ones already there, under an id of its own, and then
+publishes its days by adding one small file to the store's record of loads.
+Readers take each day from the load that published it last.  So all days of a
+load change at once, and a run that stops at any point before that changes
+nothing that readers see.
+
+Rows written by other means carry no load id; they count until a load
+publishes their day.  Files of replaced days stay on disk, so that running
+readers keep their snapshot, until whoever owns the storage removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.functions.time import as_date, date_lit
+from feedlens.functions.literals import literal_rows
+from feedlens.functions.time import as_date
 
-MARKER = "is_day_marker"
+LOAD = "load_id"
+LOADS = "_loads"
+LOADS_SCHEMA = "day date, load_id string, number long"
 
 
-def _day_markers(spark: SparkSession, day_col: str, start_day, end_day,
-                 extra_keys: dict[str, list] | None = None) -> DataFrame:
-    days = spark.range(1).select(
-        F.explode(F.sequence(date_lit(start_day), date_lit(end_day))).alias(day_col))
-    for key, values in (extra_keys or {}).items():
-        days = days.withColumn(key, F.explode(F.array(*[F.lit(v) for v in values])))
-    return days.withColumn(MARKER, F.lit(True))
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """A Parquet table with its declared schema, or no rows where nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def write_days(df: DataFrame, path: str, day_col: str, start_day, end_day,
-               partition_cols: list[str] | None = None,
-               extra_keys: dict[str, list] | None = None,
-               files_per_day: int | None = None) -> None:
-    """Replace the days ``start_day .. end_day`` of the store at ``path``.
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write a table that several steps use, and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    ``df`` must hold a ``date`` column ``day_col`` with values inside the
-    range.  Partitions outside the range are not touched.  ``partition_cols``
-    are extra leading partition columns (their values for the markers come
-    from ``extra_keys``).  ``files_per_day`` spreads each day over that many
-    hashed shuffle partitions; by default rows are written where they are,
-    so a large day is written by many tasks and never funnelled into one.
-    """
-    if as_date(end_day) < as_date(start_day):
+
+def days_between(start_day, end_day) -> list[dt.date]:
+    """All days of an inclusive range."""
+    first, last = as_date(start_day), as_date(end_day)
+    if last < first:
         raise ValueError("end_day is before start_day")
-    spark = df.sparkSession
-    partition_cols = list(partition_cols or []) + [day_col]
-    markers = _day_markers(spark, day_col, start_day, end_day, extra_keys)
-    rows = df.withColumn(MARKER, F.lit(False))
-    out = rows.unionByName(markers, allowMissingColumns=True)
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+
+
+def stage_days(df: DataFrame, path: str, day_col: str, partition_cols: list[str] | tuple = (),
+               files_per_day: int | None = None) -> str:
+    """Add the rows of some days to a store, unseen by readers; return the id to publish them with.
+
+    ``files_per_day`` spreads each day over that many hashed shuffle
+    partitions; by default rows are written where they are, so a large day is
+    written by many tasks and never funnelled into one.
+    """
+    load = uuid.uuid4().hex
+    columns = [*partition_cols, day_col]
     if files_per_day:
-        spread = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day))
-        out = out.repartition(*partition_cols, spread)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path))
+        df = df.repartition(*columns, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day)))
+    df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*columns).parquet(path)
+    return load
 
 
-def read_days(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a day store with its declared schema (partition columns included).
+def publish_days(spark: SparkSession, path: str, load: str, days: list[dt.date | None]) -> None:
+    """Switch the given days of a store to a staged load, in one step.
 
-    Rows written before the store had markers hold none and are ordinary rows.
+    A day for which the load has no rows is empty from then on.  None stands
+    for the rows that belong to no day.
     """
-    full = T.StructType(list(schema.fields) + [T.StructField(MARKER, T.BooleanType())])
-    return (spark.read.schema(full).parquet(path)
-            .where(~F.coalesce(F.col(MARKER), F.lit(False)))
-            .drop(MARKER))
+    earlier = read_if_present(spark, f"{path}/{LOADS}", LOADS_SCHEMA)
+    number = (earlier.agg(F.max("number")).first()[0] or 0) + 1
+    rows = literal_rows(spark, [(day, load, number) for day in days],
+                        [("day", "date"), (LOAD, "string"), ("number", "long")])
+    # One file, which appears under its final name when it is complete.
+    rows.coalesce(1).write.mode("append").parquet(f"{path}/{LOADS}")
+
+
+def write_days(df: DataFrame, path: str, day_col: str, days: list[dt.date | None],
+               partition_cols: list[str] | tuple = (), files_per_day: int | None = None) -> None:
+    """Replace the given days of the store at ``path`` by the rows of ``df``.
+
+    ``df`` must hold a ``date`` column ``day_col`` with values among the days.
+    ``partition_cols`` are extra leading partition columns.  The store is
+    created on first use, and other days are not touched.
+    """
+    if days:
+        load = stage_days(df, path, day_col, partition_cols, files_per_day)
+        publish_days(df.sparkSession, path, load, days)
+
+
+def read_days(spark: SparkSession, path: str, schema: T.StructType, day_col: str) -> DataFrame:
+    """Read a day store with its declared schema (partition columns included)."""
+    # The record comes first: files of the loads it names are then certain to be listed.
+    current = (read_if_present(spark, f"{path}/{LOADS}", LOADS_SCHEMA).groupBy(F.col("day").alias("_day"))
+               .agg(F.max_by(LOAD, F.struct("number", LOAD)).alias("_current")))
+    full = T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])
+    rows = read_if_present(spark, path, full)
+    return (rows.join(F.broadcast(current), rows[day_col].eqNullSafe(current["_day"]), "left")
+            .where(F.col(LOAD).eqNullSafe(F.col("_current"))).select(*schema.fieldNames()))

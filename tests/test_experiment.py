@@ -284,3 +284,17 @@ def test_smoothed_zero_view_user(spark):
     rows = {r.user_id: r for r in ex.smoothed_ctr(units, 5.0).collect()}
     assert rows[1].global_ctr == pytest.approx(0.25)
     assert rows[1].smoothed_ctr == pytest.approx(2 / 5 + 0.25)
+
+
+def test_sample_histograms(spark, sf001, odd_dir):
+    rows = plans.ab_sample_histograms(spark, sf001, replicates=300)
+    smoothed = rows.where("sample = 'smoothed'").select(
+        F.col("series").cast("int").alias("exp_group"), "bin", "lower", "upper", "n")
+    assert_same(smoothed, plans.histogram_sql(plans.smoothed_ctr_sql(), "smoothed_ctr", "n"), sf001)
+    for sample, series, bins in (("bootstrap", ["1", "2"], 50), ("difference", ["diff"], None)):
+        found = rows.where(F.col("sample") == sample).collect()
+        assert sorted({r.series for r in found}) == series
+        for name in series:
+            of = sorted((r for r in found if r.series == name), key=lambda r: r.bin)
+            assert [r.bin for r in of] == list(range(bins or len(of))) and sum(r.n for r in of) == 300
+    assert plans.ab_sample_histograms(spark, odd_dir, replicates=5, start_day="1999-01-01", end_day="1999-01-02").count() == 0
