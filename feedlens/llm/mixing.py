@@ -2,7 +2,8 @@
 
 Tokens are counted for each cell of source, language and topic.  The cells'
 weights are raked: scaled to the target shares of the sources, then of the
-languages, then of the topics, over and over until all three hold.  Documents
+languages, then of the topics, over and over until all three hold.  Cells are
+few whatever the number of documents, so one small task rakes them.  Documents
 are then sampled with their cell's probability, so the sample has the target
 shares in expectation.
 
@@ -15,8 +16,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,13 +29,13 @@ from feedlens.sources.tables import table_path
 
 
 TOPICS = 8
-FEATURES = 512
-FIT_ROUNDS = 25
+FEATURES = 128
+LEAST_GAIN = 1e-4
 UNIT = 1 << 30
 MARGINS = ("source", "lang", "topic")
-ROUNDS_AT_ONCE = 4
-MOST_ROUNDS = 40
-TOLERANCE = 1e-3
+EVENNESS = 0.1
+SHORT_SHARE = 0.01
+TOLERANCE = 1e-6
 
 
 def word_use(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ def _sums(uses: DataFrame, usual: np.ndarray, centres: np.ndarray) -> tuple[np.n
 
     schema = "centre int, sums binary"
     total = np.zeros((len(centres), FEATURES + 1), dtype=np.int64)
-    for row in uses.mapInArrow(add, schema).repartition("centre").mapInArrow(unite, schema).collect():
+    for row in uses.mapInArrow(add, schema).repartition(1).mapInArrow(unite, schema).collect():
         total[row.centre] = np.frombuffer(row.sums, np.int64)
     return total[:, 0], total[:, 1:] / UNIT
 
@@ -119,11 +121,15 @@ def fit_topics(docs: DataFrame, topics: int = TOPICS) -> tuple[np.ndarray, np.nd
     centres = np.zeros((0, FEATURES))
     while len(centres) < min(topics, count):
         centres = np.vstack([centres, _farthest(uses, usual, centres)])
-    for _ in range(FIT_ROUNDS):
+    likeness = 0.0
+    while True:
         counts, sums = _sums(uses, usual, centres)
         sums = np.where(counts[:, None] > 0, sums, centres)
-        before, centres = centres, sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-        if np.allclose(before, centres, rtol=0, atol=1e-9):
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        centres = sums / np.maximum(lengths, 1e-9)
+        # The lengths add up to the documents' likeness to their centres, which no round lowers.
+        before, likeness = likeness, lengths[counts > 0].sum() / count
+        if likeness - before < LEAST_GAIN:
             break
     return usual, centres
 
@@ -144,41 +150,54 @@ def with_topics(docs: DataFrame, topics: tuple[np.ndarray, np.ndarray]) -> DataF
         *docs.schema.fields, T.StructField("topic", T.IntegerType()), T.StructField("n_words", T.LongType())]))
 
 
-def rake(cells: DataFrame, keep: float = 0.5, evenness: float = 0.5) -> DataFrame:
+def rake_cells(cells: pd.DataFrame, keep: float | None, evenness: float) -> np.ndarray:
+    """Tokens to keep of every cell; see :func:`rake`."""
+    tokens = cells.tokens.to_numpy(np.float64)
+    places = [pd.factorize(cells[margin], use_na_sentinel=False)[0] for margin in MARGINS]
+    held = [np.bincount(place, tokens) for place in places]
+    shares = [sums ** (1 - evenness) / (sums ** (1 - evenness)).sum() for sums in held]
+    wanted = tokens.sum() * (1.0 if keep is None else keep)
+    if keep is None:
+        for sums, share in zip(held, shares):
+            order = np.argsort(sums / share, kind="stable")
+            scarce = np.cumsum(sums[order]) <= SHORT_SHARE * tokens.sum()
+            wanted = min(wanted, (sums / share)[order[scarce.sum()]])
+    weight = tokens * wanted / tokens.sum()
+    moved = 1.0
+    while moved > TOLERANCE:
+        before = weight
+        for place, share in zip(places, shares):
+            weight = np.minimum(tokens, weight * (share * wanted / np.bincount(place, weight))[place])
+        moved = np.abs(weight - before).sum() / wanted
+    return weight
+
+
+def rake(cells: DataFrame, keep: float | None = None, evenness: float = EVENNESS) -> DataFrame:
     """Tokens to keep of every cell, so that each margin has its target share.
 
-    ``cells`` holds ``source, lang, topic, tokens``.  Of all tokens, the share
-    ``keep`` is to stay.  A target share is proportional to the margin's tokens
-    to the power ``1 - evenness``: 0 leaves the shares as they are, 1 makes them
-    equal.  No cell keeps more than it has, so a value too rare for its target
-    is kept whole and falls short.  Adds ``weight``, the tokens to keep, and
-    ``probability``, the share of the cell that they are.
+    ``cells`` holds ``source, lang, topic, tokens``.  A target share is
+    proportional to the margin's tokens to the power ``1 - evenness``: 0 leaves
+    the shares as they are, 1 makes them equal.  Of all tokens, the share
+    ``keep`` is to stay.  By default as much stays as the targets allow: all of
+    a corpus that is at its targets, else so much that values too rare for
+    their target hold at most ``SHORT_SHARE`` of all tokens.  No cell keeps more
+    than it has, so such values are kept whole and fall short.  Adds
+    ``weight``, the tokens to keep, and ``probability``, the share of the cell
+    that they are.
     """
-    frame = cells.where("tokens > 0")
-    wanted = frame.agg((F.sum("tokens") * keep).alias("wanted"))
-    for margin in MARGINS:
-        shares = frame.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(1.0 - evenness)).alias("share"))
-        total = shares.agg(F.sum("share").alias("all_shares"))
-        shares = shares.join(F.broadcast(total)).join(F.broadcast(wanted)).select(
-            F.col(margin).alias("value"), (F.col("wanted") * F.col("share") / F.col("all_shares")).alias(f"{margin}_target"))
-        frame = frame.join(shares, frame[margin].eqNullSafe(shares["value"])).drop("value")
-    frame = frame.withColumn("weight", F.col("tokens") * keep)
-    for _ in range(0, MOST_ROUNDS, ROUNDS_AT_ONCE):
-        frame = frame.withColumn("before", F.col("weight"))
-        for _ in range(ROUNDS_AT_ONCE):
-            for margin in MARGINS:
-                kept = F.sum("weight").over(Window.partitionBy(margin))
-                frame = frame.withColumn("weight", F.least(
-                    F.col("tokens").cast("double"), F.col("weight") * F.col(f"{margin}_target") / kept))
-        frame = frame.checkpoint()
-        moved = frame.agg(F.max(F.abs(F.col("weight") / F.col("before") - 1))).first()[0]
-        if moved is None or moved < TOLERANCE:
-            break
-    return frame.select(*MARGINS, "tokens", "weight", (F.col("weight") / F.col("tokens")).alias("probability"))
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = list(batches)
+        if parts:
+            every = pd.concat(parts, ignore_index=True).sort_values(list(MARGINS), ignore_index=True)
+            weight = rake_cells(every, keep, evenness)
+            yield every.assign(weight=weight, probability=weight / every.tokens)
+
+    return (cells.where("tokens > 0").select(*MARGINS, F.col("tokens").cast("long").alias("tokens")).coalesce(1)
+            .mapInPandas(run, "source string, lang string, topic int, tokens long, weight double, probability double"))
 
 
-def mix_documents(docs: DataFrame, keep: float = 0.5, evenness: float = 0.5, seed: int = 5) -> DataFrame:
-    """Decide which documents a balanced mix keeps.
+def mix_documents(docs: DataFrame, keep: float | None = None, evenness: float = EVENNESS, seed: int = 5) -> DataFrame:
+    """Decide which documents a balanced mix keeps; :func:`rake` tells what ``keep`` and ``evenness`` mean.
 
     Adds ``topic, n_words, probability, is_kept`` to the columns of ``docs``,
     replacing any of these names; a NULL source or language is a value of its

@@ -250,6 +250,37 @@ def test_mix_reaches_its_margins(spark, docs, nothing):
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def independent_raking(tokens: np.ndarray, wanted: float, evenness: float) -> np.ndarray:
+    """Rake a full table of cells along its axes, one value at a time."""
+    kept = tokens * wanted / tokens.sum()
+    for _ in range(3000):
+        for axis in range(3):
+            held = tokens.sum(axis=tuple({0, 1, 2} - {axis})) ** (1 - evenness)
+            for i, share in enumerate(held / held.sum()):
+                part = (slice(None),) * axis + (i,)
+                kept[part] = np.minimum(tokens[part], kept[part] * share * wanted / kept[part].sum())
+    return kept
+
+
+@pytest.mark.parametrize("keep, evenness", [(0.4, 0.5), (0.9, 1.0), (None, 0.3)])
+def test_raking_equals_an_independent_one(spark, keep, evenness):
+    tokens = np.random.default_rng(8).integers(1, 5000, (3, 4, 2)).astype(float)
+    cells = [(f"s{i}", None if j == 0 else f"l{j}", k, int(n)) for (i, j, k), n in np.ndenumerate(tokens)]
+    rates = mixing.rake(spark.createDataFrame(cells, "source string, lang string, topic int, tokens long").repartition(5),
+                        keep, evenness).collect()
+    got = np.zeros_like(tokens)
+    for r in rates:
+        got[int(r.source[1]), int((r.lang or "l0")[1]), r.topic] = r.weight
+    assert np.allclose(got, independent_raking(tokens, got.sum() if keep is None else keep * tokens.sum(), evenness), rtol=1e-3)
+
+
+def test_a_corpus_at_its_targets_is_kept_whole(spark, docs):
+    even = spark.createDataFrame([(s, l, 0, 500) for s in "ab" for l in "xyz"], "source string, lang string, topic int, tokens long")
+    assert all(r.probability == pytest.approx(1) for r in mixing.rake(even, evenness=1.0).collect())
+    mixed = mixing.mix_documents(docs, evenness=0.0)
+    assert mixed.where("n_words > 0 and not is_kept").count() == 0
+
+
 def test_topics_are_fitted_on_every_document(spark):
     # Invented texts: 12,000 on one topic, and five on a topic of their own.
     own = {1_007 + 2_000 * i: i + 1 for i in range(5)}
