@@ -12,6 +12,7 @@ _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>"']*+(?:(?:"[
                   re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _MARKS = re.compile(r"""(?<!\S)(?:class|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_CLASS = re.compile(r"""(?<!\S)class\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("script style textarea title noscript iframe xmp noembed noframes".split())
@@ -27,7 +28,7 @@ _APART_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr "
     "notice notices sidebar menu nav navbar navigation breadcrumb breadcrumbs comment comments disqus respond "
     "share sharing social related recommended newsletter subscribe subscription popup modal pagination pager "
-    "complementary contentinfo footer masthead search login signup".split())
+    "complementary contentinfo footer header masthead search login signup".split())
 # Within an article the words above can be its subject, so only these whole classes and roles count.
 _APART_MARKS = frozenset(
     "ad ads advert adverts advertisement advertising adsbygoogle ad-slot ad-container ad-banner form search-form "
@@ -35,26 +36,60 @@ _APART_MARKS = frozenset(
     "commentlist comments-area".split())
 
 
+@dataclass(frozen=True)
+class Place:
+    """Where an element lies.
+
+    ``apart`` tells that it cannot hold the page's own text.  ``beside`` counts
+    the elements around it whose names only suggest that, outside its article.
+    """
+
+    article: bool = False
+    main: bool = False
+    apart: bool = False
+    beside: int = 0
+
+    def within(self, name: str, attributes: str) -> Place:
+        """The place of a new element here."""
+        article, main = self.article or name == "article", self.main or name in ("article", "main")
+        apart = self.apart or name in _APART or name == "header" and not main or (
+            main and any(not _APART_MARKS.isdisjoint("".join(value).lower().split())
+                         for value in _MARKS.findall(attributes)))
+        named = not article and name not in ("html", "body", "main") and "=" in attributes and not _APART_NAMES.isdisjoint(
+            word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(value).lower()))
+        return Place(article, main, apart, self.beside + named)
+
+
 @dataclass
 class Block:
-    """A run of text: its element's path and inner tags as checksums, and how it is placed."""
+    """A run of text: its element's path and inner tags as checksums, and how it is placed.
+
+    ``main`` tells that it belongs to what the page marks as its own text,
+    ``apart`` that it is no text of the page's own.
+    """
 
     text: str
     path: int
     style: int
-    main: bool
-    apart: bool
+    place: Place
+    main: bool = False
+    apart: bool = False
+
 
+def _judge(blocks: list[Block]) -> None:
+    """Find the page's own articles: those with the fewest elements around them that suggest something else.
 
-def _is_apart(name: str, attributes: str, main: bool) -> bool:
-    if name in _APART or name == "header" and not main:
-        return True
-    if name in ("html", "body", "main") or "=" not in attributes:
-        return False
-    if main:
-        return any(not _APART_MARKS.isdisjoint("".join(value).lower().split()) for value in _MARKS.findall(attributes))
-    words = {word for value in _NAMES.findall(attributes) for word in re.split(r"[^a-z]+", "".join(value).lower())}
-    return not words.isdisjoint(_APART_NAMES) or "header" in words
+    So an article in a frame named for its sidebar counts, and teasers of other
+    articles beside it do not.  Without articles, the main element counts.
+    """
+    levels = [b.place.beside for b in blocks if b.place.article and not b.place.apart]
+    for block in blocks:
+        place = block.place
+        if levels:
+            block.main = place.article and place.beside == min(levels)
+        else:
+            block.main = place.main
+        block.apart = place.apart or place.beside > 0 and not block.main
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -63,7 +98,7 @@ def page_blocks(html: str) -> list[Block]:
     Tags that are left open or closed out of order are tolerated.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, path, main, apart
+    stack: list[tuple[str, int, Place]] = [("", 0, Place())]  # name, path, place
     pieces: list[str] = []
     style, position = 0, 0
 
@@ -72,7 +107,7 @@ def page_blocks(html: str) -> list[Block]:
         text = " ".join(unescape("".join(pieces)).split())
         if text:
             inner = next(entry for entry in reversed(stack) if entry[0] not in _INLINE)
-            blocks.append(Block(text, inner[1], style, stack[-1][2], stack[-1][3]))
+            blocks.append(Block(text, inner[1], style, stack[-1][2]))
         pieces.clear()
         style = 0
 
@@ -92,12 +127,12 @@ def page_blocks(html: str) -> list[Block]:
             end = re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE).search(html, position)
             position = end.end() if end else len(html)
             continue
-        apart_before = stack[-1][3]
+        around = stack[-1][2]
         if closing:
             at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), None)
             if at is None:
                 continue
-            if name not in _INLINE or any(entry[3] != apart_before for entry in stack[at - 1:]):
+            if name not in _INLINE or any(entry[2] != around for entry in stack[at - 1:]):
                 finish()
             del stack[at:]
             continue
@@ -109,16 +144,18 @@ def page_blocks(html: str) -> list[Block]:
                     del stack[i:]
                 elif stack[i][0] in _SCOPES:
                     break
-        _, path, main, apart = stack[-1]
-        main = main or name in ("article", "main")
-        apart = apart or _is_apart(name, tag[3], main)
+        _, path, around = stack[-1]
+        place = around.within(name, tag[3])
         if name in _INLINE:
-            if apart != apart_before:
+            if place != around:
                 finish()
             style = crc32(name.encode(), style)
         else:
-            path = crc32(f"/{name}{tag[3] if 'class' in tag[3] else ''}".encode(), path)
-        stack.append((name, path, main, apart))
+            # Ids and other attributes can differ from page to page.
+            classes = _CLASS.search(tag[3])
+            path = crc32(f"/{name} {' '.join(''.join(filter(None, classes.groups())).split()) if classes else ''}".encode(), path)
+        stack.append((name, path, place))
     pieces.append(html[position:])
     finish()
+    _judge(blocks)
     return blocks

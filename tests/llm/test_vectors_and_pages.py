@@ -76,3 +76,19 @@ def test_names_that_tell_an_articles_subject_do_not_remove_it():
                          "</section><div class='wide ad'>Buy</div><div role=form>Name</div><ol class='comment-list'><li>First!"
                          "</ol></article><div class='social-links'>Follow</div>")
     assert [block.text for block in blocks if not block.apart] == ["Impact", "Work"]
+
+
+def test_articles_in_frames_and_beside_teasers(spark):
+    # Invented pages.
+    framed = ("<div class='layout has-sidebar'><article><h1>Title</h1><p>Text</p></article><div class='sidebar'><p>Links</p></div>"
+              "<div class='related-posts'><article><p>Teaser</p></article></div></div>")
+    beside = ("<main><article><p>Text</p></article><div class='related-posts'><article><p>Teaser</p></article><p>More</p></div>"
+              "</main>")
+    plain = "<div id='has-menu'><main><section id='related-work'><p>Text</p></section><aside>Links</aside></main></div>"
+    slogan = "<article id='post-{0}' class='post'><p data-n='{0}'>Own {0}</p><div class='tagline'>News since 1999</div></article>"
+    rows = [(i, f"http://{i}.org", page) for i, page in enumerate((framed, beside, plain))]
+    rows += [(10 + i, f"http://a.org/{i}", slogan.format(i)) for i in range(8)]
+    texts = {r.page_id: r.text for r in extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [texts[i] for i in range(3)] == ["Title\nText", "Text", "Text"]
+    assert [texts[10 + i] for i in range(8)] == [f"Own {i}" for i in range(8)]
