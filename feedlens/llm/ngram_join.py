@@ -4,7 +4,9 @@ Two sets that are similar enough must share a token among the first few of
 each, in any order of the tokens that is the same for all documents.  The join
 uses several such orders and keeps the candidates that pass all of them.  The
 orders put rare tokens first, by a counting sketch of fixed size over all
-documents, and differ in how they arrange tokens of like rarity.
+documents, and differ in how they arrange tokens of like rarity.  The place of
+the first token that two sets share bounds how many they can share at all, so
+most candidates go before any text is sent.
 
 Large groups of near copies are never expanded into all pairs.  Equal sets are
 one node from the start, and all members of a token's group are first compared
@@ -61,17 +63,18 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
             sketch += np.bincount((hashes >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(sketch))
             rows = part.num_rows
             yield pa.record_batch({
-                "doc_id": part.column("doc_id"), "n_shingles": pa.array(np.diff(ranges), pa.int64()),
+                "doc_id": part.column("doc_id"), "text_key": part.column("text_key"),
+                "n_shingles": pa.array(np.diff(ranges), pa.int64()),
                 "id": pa.array(_set_ids(hashes, ranges)), "block": pa.nulls(rows, pa.int32()),
                 "counts": pa.nulls(rows, pa.binary())})
         if sketch.any():
             blocks = np.minimum(sketch, 65535).astype(np.uint16).reshape(BLOCKS, -1)
             yield pa.record_batch({
-                "doc_id": pa.nulls(BLOCKS, pa.int64()), "n_shingles": pa.nulls(BLOCKS, pa.int64()),
+                "doc_id": pa.nulls(BLOCKS, pa.int64()), "text_key": pa.nulls(BLOCKS, pa.int64()), "n_shingles": pa.nulls(BLOCKS, pa.int64()),
                 "id": pa.nulls(BLOCKS, pa.int64()), "block": pa.array(range(BLOCKS), pa.int32()),
                 "counts": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, id long, block int, counts binary")
+    return docs.mapInArrow(summarise, "doc_id long, text_key long, n_shingles long, id long, block int, counts binary")
 
 
 def _rarity(parts: DataFrame) -> np.ndarray:
@@ -96,8 +99,9 @@ def _rarity(parts: DataFrame) -> np.ndarray:
 def _shared_prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: int) -> DataFrame:
     """Members of every token's group: sets with that token in their prefix, two at least.
 
-    Returns ``token_order, token, id, pivot``; the pivot is the group's
-    smallest member.  Tasks pack their prefix tokens by bucket before the
+    Returns ``token_order, token, id, pivot, left, pivot_left``; the pivot is the
+    group's smallest member, and ``left`` counts a member's tokens from this one
+    on.  Tasks pack their prefix tokens by bucket before the
     shuffle, each (token, set) once.
     """
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -115,47 +119,51 @@ def _shared_prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: i
                 place = np.arange(len(keys)) - np.repeat(of_row[:-1], np.diff(of_row))
                 head = place < np.repeat(length, np.diff(of_row))
                 tokens, owners = mix(keys[head]), np.repeat(ids, np.diff(of_row))[head]
+                left = (np.repeat(of_row[1:], np.diff(of_row)) - np.arange(len(keys)))[head].astype(np.uint32)
                 bucket = (tokens >> np.uint64(32)).astype(np.int64) % buckets
                 by_bucket = np.argsort(bucket, kind="stable")
-                tokens, owners = tokens[by_bucket].astype(np.uint32), owners[by_bucket]
+                tokens, owners, left = tokens[by_bucket].astype(np.uint32), owners[by_bucket], left[by_bucket]
                 cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
                 used = np.flatnonzero(np.diff(cuts))
                 yield pa.record_batch({
                     "bucket": pa.array(used * ORDERS + order, pa.int32()),
                     "tokens": pa.array([tokens[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
-                    "ids": pa.array([owners[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary())})
+                    "ids": pa.array([owners[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary()),
+                    "left": pa.array([left[cuts[b]:cuts[b + 1]].tobytes() for b in used], pa.binary())})
 
-    def groups(bucket: int, tokens: list[bytes], ids: list[bytes]) -> pa.RecordBatch:
+    def groups(bucket: int, tokens: list[bytes], ids: list[bytes], lefts: list[bytes]) -> pa.RecordBatch:
         token, member = np.frombuffer(b"".join(tokens), np.uint32), np.frombuffer(b"".join(ids), np.int64)
-        order = np.lexsort((member, token))
-        token, member = token[order], member[order]
+        left = np.frombuffer(b"".join(lefts), np.uint32)
+        # Of two tokens of a set that look alike here, the earlier counts.
+        order = np.lexsort((-left.astype(np.int64), member, token))
+        token, member, left = token[order], member[order], left[order].astype(np.int32)
         new = np.ones(len(token), dtype=bool)
         new[1:] = (token[1:] != token[:-1]) | (member[1:] != member[:-1])
-        token, member = token[new], member[new]
+        token, member, left = token[new], member[new], left[new]
         starts = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]]))
         sizes = np.diff(np.append(starts, len(token)))
         shared = np.repeat(sizes > 1, sizes)
         full = token[shared].astype(np.int64) | np.int64(bucket) << np.int64(32)
         return pa.record_batch({
             "token_order": pa.array(np.full(len(full), bucket % ORDERS), pa.int32()), "token": pa.array(full),
-            "id": pa.array(member[shared]), "pivot": pa.array(np.repeat(member[starts], sizes)[shared])})
+            "id": pa.array(member[shared]), "pivot": pa.array(np.repeat(member[starts], sizes)[shared]),
+            "left": pa.array(left[shared]), "pivot_left": pa.array(np.repeat(left[starts], sizes)[shared])})
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, tokens, ids = None, [], []
+        current, parts = None, []
         for batch in batches:
-            for bucket, token, member in zip(*(batch.column(c).to_pylist() for c in ("bucket", "tokens", "ids"))):
-                if bucket != current and tokens:
-                    yield groups(current, tokens, ids)
-                    tokens, ids = [], []
+            for bucket, *part in zip(*(batch.column(c).to_pylist() for c in ("bucket", "tokens", "ids", "left"))):
+                if bucket != current and parts:
+                    yield groups(current, *zip(*parts))
+                    parts = []
                 current = bucket
-                tokens.append(token)
-                ids.append(member)
-        if tokens:
-            yield groups(current, tokens, ids)
+                parts.append(part)
+        if parts:
+            yield groups(current, *zip(*parts))
 
-    return (docs.mapInArrow(prefixes, "bucket int, tokens binary, ids binary")
+    return (docs.mapInArrow(prefixes, "bucket int, tokens binary, ids binary, left binary")
             .repartition("bucket").sortWithinPartitions("bucket")
-            .mapInArrow(collect, "token_order int, token long, id long, pivot long"))
+            .mapInArrow(collect, "token_order int, token long, id long, pivot long, left int, pivot_left int"))
 
 
 def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -197,12 +205,19 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
 
 
 def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that share a prefix token in every order and are near enough in size."""
+    """Distinct pairs that can share enough tokens by every order.
+
+    ``pairs`` holds ``a, b, token_order, left`` for each shared prefix token;
+    ``left`` is how many tokens both have from there on at most.  It is largest
+    at the first shared token, and no more than that can be common.
+    """
     sizes = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"{name}_n"))
-    found = (pairs.groupBy("a", "b").agg(F.expr("bit_or(shiftleft(1, token_order))").alias("orders"))
-             .where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b"))
-    return (found.join(sizes("a"), "a").join(sizes("b"), "b")
-            .where(f"100 * least(a_n, b_n) >= {percent} * greatest(a_n, b_n)").select("a", "b"))
+    most = [F.max(F.when(F.col("token_order") == order, F.col("left"))).alias(f"most_{order}") for order in range(ORDERS)]
+    found = pairs.groupBy("a", "b").agg(*most)
+    # Without a shared prefix token in one of the orders, a pair is no candidate.
+    least = F.least(*[F.coalesce(f"most_{order}", F.lit(0)) for order in range(ORDERS)])
+    return (found.select("a", "b", least.alias("least")).where("least > 0").join(sizes("a"), "a").join(sizes("b"), "b")
+            .where(f"{100 + percent} * least >= {percent} * (a_n + b_n)").select("a", "b"))
 
 
 def _crowded(members: DataFrame) -> DataFrame:
@@ -297,13 +312,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Two documents link when ``100 * intersection >= percent * union`` of their
     distinct shingles of ``words`` words; letters A to Z are lower-cased.  A
     text with fewer words is one shingle; one without words, or NULL, links
-    with nothing.  Returns ``doc_id, n_shingles, component_id`` for every row:
-    the smallest doc_id reachable by links.  Rows should have distinct, non-NULL
-    doc_ids; a repeated one is kept and a NULL one is never a component's name
+    with nothing.  Returns ``doc_id, n_shingles, component_id, text_key`` for
+    every row: the smallest doc_id reachable by links, and ``xxhash64`` of the
+    text, which tells rows with one doc_id apart.  Texts that share a doc_id are
+    compared each on their own, and a NULL doc_id is never a component's name
     unless all its members have none.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     work = new_work_path(spark, "ngram-join")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -311,17 +327,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     summaries = stored(_summaries(docs, words), "summaries")
     rarity = _rarity(summaries.where("block is not null").select("block", "counts"))
-    members = summaries.where("block is null").select("doc_id", "n_shingles", "id")
+    members = summaries.where("block is null").select("doc_id", "text_key", "n_shingles", "id")
     shared = stored(_shared_prefixes(docs, rarity, words, percent), "shared")
 
     sets = stored(members.where("n_shingles > 0").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "sets")
+        F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"),
+        F.first("n_shingles").alias("n_shingles")), "sets")
     candidates = (shared.groupBy("id").agg(F.count_distinct("token_order").alias("orders"))
                   .where(F.col("orders") == ORDERS).select("id").join(sets, "id"))
-    texts = stored(docs.join(candidates.select("id", "doc_id"), "doc_id")
+    rows = candidates.select("id", F.col("row.doc_id").alias("row_id"), F.col("row.text_key").alias("row_key"))
+    texts = stored(docs.join(rows, docs["doc_id"].eqNullSafe(rows["row_id"]) & (docs["text_key"] == rows["row_key"]))
                    .dropDuplicates(["id"]).select("id", "text"), "texts")
 
-    to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order")
+    to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order",
+                                                    F.least("left", "pivot_left").alias("left"))
     pivot_links = stored(_links(_in_all_orders(to_pivot, sets, percent), texts, words, percent), "pivot-links")
 
     def starred(frame: DataFrame, *links: DataFrame) -> DataFrame:
@@ -344,12 +363,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
             .join(differences.select("id", F.col("pivot").alias("home"), "n_diff",
                                      F.col("diff").isNotNull().alias("is_near")), "id", "left"))
     one, two = (rest.select("token_order", "token", *[F.col(c).alias(f"{side}_{c}") for c in (
-        "id", "star", "n_shingles", "home", "n_diff", "is_near")]) for side in "ab")
+        "id", "star", "n_shingles", "home", "n_diff", "is_near", "left")]) for side in "ab")
     across = (one.join(two, ["token_order", "token"]).where("a_id < b_id and a_star != b_star")
               .where(f"100 * least(a_n_shingles, b_n_shingles) >= {percent} * greatest(a_n_shingles, b_n_shingles)")
               .where(f"coalesce(a_home != b_home, true) or not (a_is_near and b_is_near) and "
                      f"{100 + percent} * abs(a_n_diff - b_n_diff) <= {100 - percent} * (a_n_shingles + b_n_shingles)")
-              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "token_order"))
+              .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "token_order",
+                      F.least("a_left", "b_left").alias("left")))
     others = _in_all_orders(across, sets, percent).union(sharing).distinct()
     other_links = stored(_links(others, texts, words, percent), "other-links")
 
@@ -358,7 +378,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.select("id", "component").join(names, "component").select("id", "component_id")
     return (members.join(named, "id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_key"))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

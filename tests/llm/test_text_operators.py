@@ -127,6 +127,25 @@ def test_near_duplicates_match_brute_force(docs, nothing, size, percent):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_without_distinct_ids(spark):
+    # Invented texts: a near copy without an id, and two texts under each of twenty ids, one of them with a near copy.
+    words = lambda i: [f"{'abcdefgh'[i % 8]}{i}x{j}" for j in range(60)]
+    near = lambda i: " ".join(words(i) + ["end"])
+    rows = [(1, " ".join(words(1))), (None, near(1)), (None, near(99))]
+    rows += [row for i in range(20) for row in ((10 + i, " ".join(words(100 + i))), (10 + i, " ".join(words(200 + i))),
+                                                (500 + i, near(200 + i)), (10 + i, " ".join(words(200 + i))))]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert len(found) == len(rows)
+    component = {}
+    keys = {r.text: r.key for r in spark.createDataFrame(rows, "doc_id long, text string").selectExpr(
+        "text", "xxhash64(text) as key").collect()}
+    for r in found:
+        component[r.doc_id, r.text_key] = r.component_id
+    for doc_id, text in rows:
+        wanted = {None: 1 if text == near(1) else None}.get(doc_id, doc_id if doc_id is None or doc_id < 500 else doc_id - 490)
+        assert component[doc_id, keys[text]] == wanted
+
+
 def test_large_groups_of_narrow_misses_match_brute_force(spark):
     # Invented families: edited copies of a text and of a changed version of it, many just below the threshold.
     rng = np.random.default_rng(5)
