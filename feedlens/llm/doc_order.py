@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.llm.steps import write_step
+
 
 RUNS_PER_PARTITION = 4
 
@@ -21,6 +23,24 @@ def order_key(doc_id: Column) -> Column:
     return F.coalesce(doc_id.cast("long"), F.lit(-(2 ** 63)))
 
 
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether two rows share a doc_id, NULL included."""
+    ids = docs.select(order_key(F.col("doc_id")).alias("key"))
+    return not ids.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").isEmpty()
+
+
+def number_rows(docs: DataFrame, path: str) -> DataFrame:
+    """Add ``row_order``: numbers of the distinct rows by doc_id, then by a hash of their text.
+
+    ``path`` takes the table of numbers.
+    """
+    # Sorted rows lie in ascending partitions, and so do these numbers.
+    numbers = write_step(docs.select(order_key(F.col("doc_id")).alias("at_id"), F.xxhash64("text").alias("at_text")).distinct()
+                         .orderBy("at_id", "at_text").withColumn("row_order", F.monotonically_increasing_id()), path)
+    same = (order_key(docs["doc_id"]) == numbers["at_id"]) & (F.xxhash64(docs["text"]) == numbers["at_text"])
+    return docs.join(numbers, same).drop("at_id", "at_text")
+
+
 def run_bounds(docs: DataFrame) -> np.ndarray:
     """Last doc_id of every run but the final one, a few runs for each shuffle partition."""
     runs = RUNS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))

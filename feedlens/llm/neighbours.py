@@ -72,14 +72,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
     Both tables hold ``vec_id, embedding``; a row is never its own neighbour,
     which its vec_id decides.  Vectors that are NULL, zero or hold NULL or
     non-finite components take no part, nor do those whose length differs from
-    the longest.  Returns ``query_id, rank, vec_id, score``, ties in order of
+    the most common one.  Returns ``query_id, rank, vec_id, score``, ties in order of
     vec_id; all other rows if there are fewer than ``k``.
     """
     usable = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) "
                     "and abs(x) < double('inf')) and exists(embedding, x -> x != 0)")
     vectors, queries = (t.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
                         .where("vec_id is not null").where(usable) for t in (vectors, queries))
-    width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    widths = vectors.groupBy(F.size("embedding").alias("width")).agg(F.count("*").alias("n"))
+    width = (widths.orderBy(F.desc("n"), F.desc("width")).first() or {"width": 0})["width"]
     vectors, queries = (t.where(F.size("embedding") == width) for t in (vectors, queries))
 
     def matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

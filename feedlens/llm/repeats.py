@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.doc_order import order_key
+from feedlens.llm.doc_order import has_repeated_ids, number_rows, order_key
 from feedlens.llm.steps import write_step
 from feedlens.llm.text_bytes import (merge_spans, mix, prefix_hashes, slices, span_hashes, text_buffer,
                                      window_hashes)
@@ -163,23 +163,28 @@ def _whole_repeats(docs: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes in lexicographic order, by prefix doubling."""
+    """Starts of all suffixes in lexicographic order, by prefix doubling of those that still tie."""
     padded = np.concatenate([text, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
     key = np.zeros(len(text), dtype=np.uint64)
     for i in range(8):
         key = key << np.uint64(8) | padded[i:len(text) + i]
-    known = 8
-    while True:
-        order = np.argsort(key)
-        steps = np.concatenate([[0], np.cumsum(key[order][1:] != key[order][:-1])])
-        if steps[-1] == len(text) - 1 or known >= len(text):
-            return order
-        rank = np.empty(len(text), dtype=np.uint64)
-        rank[order] = steps + 1
-        after = np.zeros(len(text), dtype=np.uint64)
-        after[:-known] = rank[known:]
-        key = rank << np.uint64(32) | after
+    order = np.argsort(key)
+    # A suffix ranks by the first place of those that tie with it.
+    rank = np.zeros(len(text), dtype=np.uint64)
+    places, key, known = np.arange(len(text)), key[order], 8
+    while len(places):
+        new = np.append(True, key[1:] != key[:-1])
+        rank[order[places]] = np.maximum.accumulate(np.where(new, places, 0))
+        places = places[~(new & np.append(new[1:], True))]
+        tied = order[places]
+        # Of two that tie to the end of one, that one is shorter and comes first.
+        after = np.where(tied + known < len(text), rank[np.minimum(tied + known, len(text) - 1)] + np.uint64(len(text)),
+                         (len(text) - tied).astype(np.uint64))
+        key = rank[tied] << np.uint64(32) | after
+        within = np.argsort(key)
+        order[places], key = tied[within], key[within]
         known *= 2
+    return order
 
 
 def common_prefix(text: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -319,16 +324,32 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Returns for each document ``doc_id, n_bytes, n_removed, n_spans,
     kept_sha256`` and ``kept``, the remaining bytes, which is NULL where nothing
     was removed.  Strings are judged on the texts as given and never cross
-    documents.  A NULL text counts as empty, a NULL doc_id comes first; doc_ids
-    should be distinct, and of rows that share one, one row's spans hold.
+    documents.  A NULL text counts as empty, a NULL doc_id comes first.  A row
+    delivered several times counts once and has its result in each of its rows;
+    different texts under one doc_id follow each other in a fixed order.
     """
+    rows, cut = _rows_and_cuts(docs.select("doc_id", "text"), length)
+    return rows.select("doc_id", "row_order").join(cut, "row_order").drop("row_order")
+
+
+def _rows_and_cuts(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``row_order``, and the columns of :func:`cut_repeats` for each of it."""
+    work = new_work_path(docs.sparkSession, "repeats")
+    if has_repeated_ids(docs):
+        rows = number_rows(docs, f"{work}/order")
+        return rows, _cut_distinct(rows.dropDuplicates(["row_order"]), work, length)
+    rows = docs.withColumn("row_order", order_key(F.col("doc_id")))
+    return rows, _cut_distinct(rows, work, length)
+
+
+def _cut_distinct(docs: DataFrame, work: str, length: int) -> DataFrame:
+    """The columns of :func:`cut_repeats` for each ``row_order``; no two documents share one."""
     spark = docs.sparkSession
-    work = new_work_path(spark, "repeats")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
         return write_step(frame, f"{work}/{name}")
 
-    docs = docs.select(order_key(F.col("doc_id")).alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select(F.col("row_order").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     found = stored(_whole_repeats(docs, length), "found")
     wholes = found.where("n_bytes is not null").select("doc_id", "n_bytes", "sha256")
     spans = found.where("end is not null").select("doc_id", "start", "end")
@@ -373,7 +394,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     changed = texts.join(spans, "doc_id").mapInArrow(
         cut, "doc_id long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return (wholes.join(changed, "doc_id", "left")
-            .select(F.expr(f"nullif(doc_id, {-2 ** 63 + 1}L - 1L)").alias("doc_id"), "n_bytes",
+            .select(F.col("doc_id").alias("row_order"), "n_bytes",
                     F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
                     F.coalesce("n_spans", F.lit(0)).alias("n_spans"),
                     F.coalesce("kept_sha256", "sha256").alias("kept_sha256"), "kept"))
@@ -390,14 +411,15 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             texts = [kept.decode(errors="ignore") for kept in batch.column("kept").to_pylist()]
             yield pa.record_batch({"cut_id": batch.column("cut_id"), "cut_text": pa.array(texts, pa.string())})
 
-    changed = (cut_repeats(docs, length).where("kept is not null").select(F.col("doc_id").alias("cut_id"), "kept")
+    numbered, cut = _rows_and_cuts(docs, length)
+    changed = (cut.where("kept is not null").select(F.col("row_order").alias("cut_id"), "kept")
                .mapInArrow(decode, "cut_id long, cut_text string"))
-    rows = docs.join(changed, docs["doc_id"] == changed["cut_id"], "left")
+    rows = numbered.join(changed, numbered["row_order"] == changed["cut_id"], "left")
     out = {"text": F.coalesce("cut_text", "text")}
     if "n_chars" in docs.columns:
         out["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(
             F.char_length("cut_text")).cast(docs.schema["n_chars"].dataType)
-    return rows.select(*(out[name].alias(name) if name in out else docs[name] for name in docs.columns))
+    return rows.select(*(out[name].alias(name) if name in out else numbered[name] for name in docs.columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -325,3 +325,14 @@ def test_quality_model_learns_from_good_texts_alone(spark, nothing):
     assert np.mean(np.array(good) >= quality.KEEP_SCORE) > 0.97
     model = quality.fit_quality(nothing, labels.limit(0))
     assert quality.score_quality(nothing, model).count() == 0
+
+
+def test_rows_delivered_twice_keep_their_text(spark, docs):
+    # Invented texts: one row three times, two texts under one id, and rows without an id.
+    long, other = " ".join(f"w{i}" for i in range(90)), " ".join(f"v{i}" for i in range(90))
+    rows = [(5, long), (5, long), (5, long), (6, "new " + long), (7, other), (7, "x"), (None, other[:250]), (None, "y"), (None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = sorted(map(tuple, repeats.without_repeats(table).collect()), key=str)
+    kept = {(7, other): (7, other[250:]), (6, "new " + long): (6, "new ")}
+    assert texts == sorted((kept.get(row, row) for row in rows), key=str)
+    assert repeats.cut_repeats(table).where("doc_id = 5 and n_removed = 0").count() == 3

@@ -35,6 +35,8 @@ def test_few_vectors_are_all_found(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)], 0) for i in range(5)], VECTORS)
     assert nearest_neighbours(table, table).count() == 20
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
+    longer = table.union(table.sparkSession.createDataFrame([(9, [1.0, 2.0, 3.0], 0)], VECTORS))
+    assert nearest_neighbours(longer, longer).count() == 20
 
 
 def test_pages_keep_their_own_text_only(spark):
