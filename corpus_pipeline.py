@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.doc_order import has_repeated_ids
 from feedlens.llm.mixing import mix_documents
 from feedlens.llm.ngram_join import near_duplicates
 from feedlens.llm.quality import KEEP_SCORE, fit_quality, score_quality
@@ -31,10 +32,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document, the one with the smallest doc_id, of each group of near duplicates."""
+    """One document, the one with the smallest doc_id, of each group of near duplicates.
+
+    A row delivered several times stays once.  Rows without a doc_id stay
+    unless they are copies of a document that has one.
+    """
     groups = near_duplicates(docs)
-    spare = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(docs.columns)
+    spare = (groups.where("not (doc_id <=> component_id)")
+             .select(F.col("doc_id").alias("spare_id"), F.col("text_key").alias("spare_key")).distinct())
+    same = docs["doc_id"].eqNullSafe(spare["spare_id"]) & (F.xxhash64(docs["text"]) == spare["spare_key"])
+    kept = docs.join(spare, same, "left_anti").select(docs.columns)
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_ids(docs) else kept
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
