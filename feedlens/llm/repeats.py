@@ -374,8 +374,9 @@ def _cut_distinct(docs: DataFrame, work: str, length: int) -> DataFrame:
     contexts = texts.join(asked, "doc_id").mapInArrow(
         surround, "anchor long, doc_id long, start long, context binary")
     crowded = stored(crowded_anchors(found.where("anchor is not null"), length), "crowded")
-    spans = spans.union(_compared_repeats(contexts, crowded, length)).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    # Small once written, and the shuffles behind it are gone before texts move again.
+    spans = stored(spans.union(_compared_repeats(contexts, crowded, length)).groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")), "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
