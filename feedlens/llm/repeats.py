@@ -60,7 +60,7 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     width = length - ANCHOR + 1
     none = np.zeros(0, dtype=np.int64)
     if len(data) < length:
-        return none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, *[none.astype(np.uint64)] * 3
     prefix = prefix_hashes(data)
     hashes = window_hashes(prefix, ANCHOR)
     lowest = _sliding(hashes, width, np.minimum)
@@ -73,7 +73,22 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     low = np.maximum(offsets[row], position - length + ANCHOR)
     high = np.minimum(offsets[row + 1], position + length)
     context = mix(span_hashes(prefix, low, high) + (position - low).astype(np.uint64))
-    return position, row, hashes[position], context
+    side = (length - ANCHOR) // 2
+    after = position + ANCHOR
+    sides = [np.where(fits, span_hashes(prefix, np.where(fits, start, position), np.where(fits, start + side, position)),
+                      mix(position.astype(np.uint64) ^ context)) >> np.uint64(32)
+             for start, fits in ((position - side, position - side >= offsets[row]), (after, after + side <= offsets[row + 1]))]
+    return position, row, hashes[position], context, sides[0] << np.uint64(32) | sides[1]
+
+
+def _shares_a_side(anchor: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Which contexts have the bytes before or after their anchor in common with another of the same anchor."""
+    shared = np.zeros(len(anchor), dtype=bool)
+    for half in (sides >> np.uint64(32), sides & np.uint64(0xFFFFFFFF)):
+        order = np.lexsort((half, anchor))
+        same = (anchor[order][1:] == anchor[order][:-1]) & (half[order][1:] == half[order][:-1])
+        shared[order] |= np.append(same, False) | np.append(False, same)
+    return shared
 
 
 def _first_of_each(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,13 +110,13 @@ def _found(rows: int, **columns: pa.Array) -> pa.RecordBatch:
 def _whole_repeats(docs: DataFrame, length: int) -> DataFrame:
     """Rows of three kinds: each document's size and hash, repeated spans, and contexts to compare."""
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = ("anchors", "contexts", "owners", "positions")
+    packed = ("anchors", "contexts", "owners", "positions", "sides")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = text_buffer(part.column("text"))
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            position, row, anchor, context = find_anchors(data, offsets, length)
+            position, row, anchor, context, sides = find_anchors(data, offsets, length)
             owner, position = ids[row], position - offsets[row]
             order, new = _first_of_each(anchor, context, owner, position)
             again = order[~new]
@@ -120,7 +135,7 @@ def _whole_repeats(docs: DataFrame, length: int) -> DataFrame:
             order = order[np.argsort(bucket, kind="stable")]
             cuts = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
             used = np.flatnonzero(np.diff(cuts))
-            values = anchor[order], context[order], owner[order], position[order].astype(np.uint32)
+            values = anchor[order], context[order], owner[order], position[order].astype(np.uint32), sides[order]
             if len(used):
                 rows = _found(len(used))
                 yield pa.record_batch({
@@ -130,16 +145,16 @@ def _whole_repeats(docs: DataFrame, length: int) -> DataFrame:
                        for name, column in zip(packed, values)}})
 
     def compare(rows: list[tuple[bytes, ...]]) -> Iterator[pa.RecordBatch]:
-        anchor, context, owner, position = (np.frombuffer(b"".join(column), kind) for column, kind in zip(
-            zip(*rows), (np.uint64, np.uint64, np.int64, np.uint32)))
+        anchor, context, owner, position, sides = (np.frombuffer(b"".join(column), kind) for column, kind in zip(
+            zip(*rows), (np.uint64, np.uint64, np.int64, np.uint32, np.uint64)))
         position = position.astype(np.int64)
         order, new = _first_of_each(anchor, context, owner, position)
         again = order[~new]
         spans = merge_spans(owner[again], np.maximum(position[again] - length + ANCHOR, 0), position[again] + length)
         yield _found(len(spans[0]), doc_id=spans[0], start=spans[1], end=spans[2])
         first = order[new]
-        same = anchor[first][1:] == anchor[first][:-1]
-        open_ = first[np.append(same, False) | np.append(False, same)]
+        # A string reaches half of what it has besides the anchor on one side at least.
+        open_ = first[_shares_a_side(anchor[first], sides[first])]
         yield _found(len(open_), doc_id=owner[open_], start=position[open_], anchor=anchor[open_].view(np.int64))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
