@@ -21,7 +21,9 @@ def stream_metric_series(spark: SparkSession, tables_dir: str, work_path: str |
     ``work_path`` holds the checkpoint and the sink; rerunning with the same
     path resumes from the checkpoint and only adds buckets closed since.
     ``max_files_per_trigger`` works off a backlog in steps, which bounds the
-    state that is held at once.
+    state that is held at once.  Use it only where files hold events in order of
+    arrival: rows that lie more than the watermark behind an earlier step's are
+    dropped as late.
     """
     work = work_path or new_work_path(spark, "stream_metric_series")
     events = ms.read_feed_stream(spark, table_path(tables_dir, "feed_actions"),
