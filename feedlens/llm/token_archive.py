@@ -16,10 +16,11 @@ doc_ids, sizes       64-bit doc_id and number of ids of every document
 starts               Where each document begins in ``symbols``
 terminals            Symbols below this number are ids, others are rules
 rules, expansions    Pairs of symbols, and the number of ids behind each pair
-symbols              The compressed documents
+n_symbols, width     Number of symbols, and the bits that each takes
+symbols              The compressed documents, packed
 ===================  ==========================================================
 
-All arrays are little-endian; those without a width above have 32 bits.
+The other arrays are little-endian; those without a width above have 32 bits.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ MIN_COUNT = 16
 CELL_BITS = 20
 
 _ARCHIVE = ("first_id long, last_id long, run int, part int, n_ids long, doc_ids binary, sizes binary, "
-            "starts binary, terminals int, rules binary, expansions binary, symbols binary")
+            "starts binary, terminals int, rules binary, expansions binary, n_symbols int, width int, symbols binary")
 
 
 def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -57,13 +58,18 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     symbols, starts = ids.astype(np.uint32), starts.copy()
     terminals = int(ids.max(initial=0)) + 1
     rules, expansions = np.zeros((0, 2), dtype=np.uint32), np.ones(terminals, dtype=np.uint32)
+    # Places whose pair may be frequent.  A pair that is rare once stays rare, so
+    # later rounds look only at new symbols and at pairs that overlapped others.
+    live = np.ones(len(symbols), dtype=bool)
     while True:
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+        live[starts[starts > 0] - 1] = False
+        live[-1:] = False
+        place = np.flatnonzero(live)
+        pairs = symbols[place].astype(np.uint64) << np.uint64(32) | symbols[place + 1]
         cells = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
         often = np.bincount(cells, minlength=1 << CELL_BITS)[cells] >= MIN_COUNT
-        often[starts[starts > 0] - 1] = False
-        place = np.flatnonzero(often)
-        found, which, counts = np.unique(pairs[place], return_inverse=True, return_counts=True)
+        place = place[often]
+        found, which, counts = np.unique(pairs[often], return_inverse=True, return_counts=True)
         frequent = counts >= MIN_COUNT
         if not frequent.any():
             break
@@ -72,7 +78,10 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         index = np.arange(len(place))
         begins = np.maximum.accumulate(np.where(np.diff(place, prepend=-2) > 1, index, 0))
         taken = (index - begins) % 2 == 0
+        live = np.zeros(len(symbols), dtype=bool)
+        live[place] = True
         place, which = place[taken], which[taken]
+        live[place[place > 0] - 1] = True
         new = found[frequent]
         new = np.column_stack([new >> np.uint64(32), new & np.uint64(2 ** 32 - 1)]).astype(np.uint32)
         symbols[place] = which + terminals + len(rules)
@@ -81,10 +90,26 @@ def compress(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
         starts = starts - np.searchsorted(place + 1, starts)
         kept = np.ones(len(symbols), dtype=bool)
         kept[place + 1] = False
-        symbols = symbols[kept]
+        symbols, live = symbols[kept], live[kept]
     return symbols, starts, terminals, rules, expansions[terminals:]
 
 
+def pack(symbols: np.ndarray, width: int) -> bytes:
+    """The symbols with ``width`` bits each, highest bit first."""
+    bits = np.unpackbits(symbols.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)
+    return np.packbits(bits[:, 32 - width:]).tobytes()
+
+
+def unpack(packed: bytes, width: int, start: int, stop: int) -> np.ndarray:
+    """Symbols ``start`` to ``stop`` of packed ones; only their bytes are read."""
+    first = start * width // 8
+    data = np.frombuffer(packed, dtype=np.uint8)[first:-(-stop * width // 8)]
+    skipped = start * width - first * 8
+    bits = np.zeros((stop - start, 32), dtype=np.uint8)
+    bits[:, 32 - width:] = np.unpackbits(data)[skipped:skipped + (stop - start) * width].reshape(-1, width)
+    return np.packbits(bits, axis=1).view(">u4").ravel().astype(np.uint32)
+
+
 def expand(symbols: np.ndarray, terminals: int, rules: np.ndarray) -> np.ndarray:
     """The ids behind a stretch of symbols."""
     while len(at := np.flatnonzero(symbols >= terminals)):
@@ -124,12 +149,14 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     def shard(run: int, part: int, doc_ids: list, sizes: list, ids: list) -> pa.RecordBatch:
         doc_ids, sizes, ids = np.concatenate(doc_ids), np.concatenate(sizes), np.concatenate(ids)
         symbols, starts, terminals, rules, expansions = compress(ids, np.cumsum(sizes) - sizes)
+        width = (terminals + len(rules) - 1).bit_length()
         row = {"first_id": doc_ids[0], "last_id": doc_ids[-1], "run": run, "part": part, "n_ids": len(ids),
                "doc_ids": doc_ids.astype("<i8").tobytes(), "sizes": sizes.astype("<u4").tobytes(),
                "starts": starts.astype("<u4").tobytes(), "terminals": terminals,
                "rules": rules.astype("<u4").tobytes(), "expansions": expansions.astype("<u4").tobytes(),
-               "symbols": symbols.astype("<u4").tobytes()}
-        kinds = [pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] + [pa.binary()] * 3 + [pa.int32()] + [pa.binary()] * 3
+               "n_symbols": len(symbols), "width": width, "symbols": pack(symbols, width)}
+        kinds = ([pa.int64()] * 2 + [pa.int32()] * 2 + [pa.int64()] + [pa.binary()] * 3 + [pa.int32()] + [pa.binary()] * 2
+                 + [pa.int32()] * 2 + [pa.binary()])
         return pa.record_batch([pa.array([value], kind) for value, kind in zip(row.values(), kinds)], names=list(row))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +182,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str) -> None:
 
 
 def _arrays(row: dict) -> dict[str, np.ndarray]:
-    kinds = {"doc_ids": "<i8", "sizes": "<u4", "starts": "<u4", "rules": "<u4", "expansions": "<u4", "symbols": "<u4"}
+    kinds = {"doc_ids": "<i8", "sizes": "<u4", "starts": "<u4", "rules": "<u4", "expansions": "<u4"}
     out = {name: np.frombuffer(row[name], kind) for name, kind in kinds.items()}
     return out | {"rules": out["rules"].reshape(-1, 2)}
 
@@ -167,10 +194,11 @@ def read_ids(spark: SparkSession, path: str, doc_id: int, start: int = 0, stop:
     for row in shards.toLocalIterator():
         values = _arrays(row.asDict())
         for at in np.flatnonzero(values["doc_ids"] == doc_id)[:1]:
-            ends = np.append(values["starts"][1:], len(values["symbols"]))
+            ends = np.append(values["starts"][1:], row.n_symbols)
             stop = int(values["sizes"][at]) if stop is None else min(stop, int(values["sizes"][at]))
-            return expand_range(values["symbols"][values["starts"][at]:ends[at]], row.terminals, values["rules"],
-                                values["expansions"], start, max(start, stop)).tolist()
+            symbols = unpack(row.symbols, row.width, int(values["starts"][at]), int(ends[at]))
+            return expand_range(symbols, row.terminals, values["rules"], values["expansions"],
+                                start, max(start, stop)).tolist()
     raise KeyError(doc_id)
 
 
@@ -190,7 +218,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
                 values = _arrays(row)
-                ids = expand(values["symbols"], row["terminals"], values["rules"]).astype("<u4")
+                symbols = unpack(row["symbols"], row["width"], 0, row["n_symbols"])
+                ids = expand(symbols, row["terminals"], values["rules"]).astype("<u4")
                 ends = np.cumsum(values["sizes"], dtype=np.int64)
                 begins = ends - values["sizes"]
                 yield pa.record_batch({

@@ -9,6 +9,7 @@ pieces are gathered with NumPy.  The ids are those of encoding whole texts.
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -125,17 +126,21 @@ class PieceEncoder(PieceStore):
         """Encode many plain words in one call, with newlines between them."""
         plain = np.array([[piece.removeprefix(" ")] == piece.split() for piece in pieces])
         words = [piece for piece, ok in zip(pieces, plain) if ok]
-        found, sizes = [], np.zeros(len(pieces), dtype=np.int64)
+        found, counts = [], []
         for start in range(0, len(words), PIECES_PER_CALL):
             ids = np.array(self._ids(["\n".join(words[start:start + PIECES_PER_CALL])])[0], dtype=np.uint32)
             breaks = np.flatnonzero(ids == self.newline)
-            found += np.split(ids, np.sort(np.concatenate([breaks, breaks + 1])))[::2]
-        others = [np.array(ids, dtype=np.uint32)
-                  for ids in self._ids([piece for piece, ok in zip(pieces, plain) if not ok])]
-        words_ids, other_ids = iter(found), iter(others)
-        in_order = [next(words_ids if ok else other_ids) for ok in plain]
-        sizes[:] = [len(ids) for ids in in_order]
-        return np.concatenate(in_order), sizes
+            found.append(np.delete(ids, breaks))
+            counts.append(np.diff(breaks, prepend=-1, append=len(ids)) - 1)
+        others = self._ids([piece for piece, ok in zip(pieces, plain) if not ok])
+        found.append(np.fromiter(chain.from_iterable(others), dtype=np.uint32))
+        counts.append(np.array([len(ids) for ids in others], dtype=np.int64))
+        # Plain words come first so far; bring all pieces back into their order.
+        ids, counts = np.concatenate(found), np.concatenate(counts)
+        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]))
+        sizes, starts = counts[order], (np.cumsum(counts) - counts)[order]
+        after = np.cumsum(sizes)
+        return ids[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1])], sizes
 
 
 _encoders: dict[int, PieceEncoder] = {}
