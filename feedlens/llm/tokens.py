@@ -1,14 +1,16 @@
 """Exact token ids of texts, with every distinct word encoded once per task.
 
 The byte-level vocabulary's splitting rule always cuts before a space that is
-followed by a visible character, and never merges across a cut.  So texts are
-cut there, the library encodes each distinct piece once, and the ids of all
-pieces are gathered with NumPy.  The ids are those of encoding whole texts.
+followed by a visible character and between a letter and a punctuation mark,
+and never merges across a cut.  So texts are cut there, the library encodes each
+distinct piece once, and the ids of all pieces are gathered with NumPy.  The ids
+are those of encoding whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from itertools import chain
 
 import numpy as np
@@ -31,6 +33,8 @@ def _visible() -> np.ndarray:
 
 
 _VISIBLE = _visible()
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_MARK = np.isin(np.arange(256), list(b".,;:!?"))
 
 
 class PieceStore:
@@ -117,7 +121,9 @@ class PieceEncoder(PieceStore):
         self.newline = self._ids(["\n"])[0][0]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
-        return (data == 0x20) & np.append(_VISIBLE[data[1:]], False)
+        cut = (data == 0x20) & np.append(_VISIBLE[data[1:]], False)
+        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        return cut
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
