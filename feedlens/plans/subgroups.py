@@ -18,9 +18,13 @@ from feedlens.sources.tables import read_feed
 DIMENSIONS = ["os", "gender", "source", "age"]
 
 
-def by_dimension(rows: DataFrame, *columns: str) -> DataFrame:
-    """Every row once for each audience dimension, with its value there as text in ``segment``."""
-    values = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment")) for d in DIMENSIONS]
+def by_dimension(rows: DataFrame, *columns: str, overall: bool = False) -> DataFrame:
+    """Every row once for each audience dimension, with its value there as text in ``segment``.
+
+    ``overall`` adds the dimension ``all`` with its one segment ``all``.
+    """
+    values = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("segment"))] if overall else []
+    values += [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment")) for d in DIMENSIONS]
     return rows.select(*columns, F.inline(F.array(*values)))
 
 

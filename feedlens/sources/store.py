@@ -84,6 +84,12 @@ def publish_days(spark: SparkSession, path: str, load: str, days: list[dt.date |
     rows.coalesce(1).write.mode("append").parquet(f"{path}/{LOADS}")
 
 
+def published_days(spark: SparkSession, path: str) -> list[dt.date]:
+    """The days that loads have published in a store so far."""
+    record = read_if_present(spark, f"{path}/{LOADS}", LOADS_SCHEMA)
+    return [row.day for row in record.where("day is not null").select("day").distinct().collect()]
+
+
 def write_days(df: DataFrame, path: str, day_col: str, days: list[dt.date | None],
                partition_cols: list[str] | tuple = (), files_per_day: int | None = None) -> None:
     """Replace the given days of the store at ``path`` by the rows of ``df``.
