@@ -5,8 +5,10 @@ each, in any order of the tokens that is the same for all documents.  The join
 uses several such orders and keeps the candidates that pass all of them.  The
 orders put rare tokens first, by a counting sketch of fixed size over all
 documents, and differ in how they arrange tokens of like rarity.  The place of
-the first token that two sets share bounds how many they can share at all, so
-most candidates go before any text is sent.
+the first token that two sets share bounds how many they can share at all.  Each
+set also has a short signature, and the bits in which two signatures differ bound
+from below how many tokens only one of the sets has.  So nearly all candidates
+that do not link go before any text is sent.
 
 Large groups of near copies are never expanded into all pairs.  Equal sets are
 one node from the start, and all members of a token's group are first compared
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
@@ -42,6 +44,7 @@ BUCKETS_PER_PARTITION = 4
 CELLS_PER_PARTITION = 16
 MOST_PARTNERS = 32
 MIDDLE_OF = 31
+SIGNATURE_BITS = 1024
 
 
 def _shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +57,26 @@ def _set_ids(hashes: np.ndarray, ranges: np.ndarray) -> np.ndarray:
     return mix(total[ranges[1:]] - total[ranges[:-1]] + np.diff(ranges).astype(np.uint64)).view(np.int64)
 
 
+def _signatures(hashes: np.ndarray, ranges: np.ndarray) -> pa.Array:
+    """Per set a row of bits that tell whether an odd number of its tokens falls into each cell.
+
+    A token that only one of two sets has changes one bit, so two sets differ in
+    at least as many tokens as their signatures in bits.
+    """
+    per_row = SIGNATURE_BITS // 64
+    cell = (hashes & np.uint64(SIGNATURE_BITS - 1)).astype(np.int64)
+    word = np.repeat(np.arange(len(ranges) - 1), np.diff(ranges)) * per_row + cell // 64
+    order = np.argsort(word, kind="stable")
+    word, bit = word[order], np.uint64(1) << (cell[order] % 64).astype(np.uint64)
+    bits = np.zeros((len(ranges) - 1) * per_row, dtype=np.uint64)
+    if len(word):
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        bits[word[starts]] = np.bitwise_xor.reduceat(bit, starts)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(ranges)) * per_row, pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its set's size and name, and per task the sketch of token counts."""
+    """Per document its set's size, name and signature, and per task the sketch of token counts."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for part in slices(batches):
@@ -65,16 +86,19 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "text_key": part.column("text_key"),
                 "n_shingles": pa.array(np.diff(ranges), pa.int64()),
-                "id": pa.array(_set_ids(hashes, ranges)), "block": pa.nulls(rows, pa.int32()),
+                "id": pa.array(_set_ids(hashes, ranges)), "signature": _signatures(hashes, ranges),
+                "block": pa.nulls(rows, pa.int32()),
                 "counts": pa.nulls(rows, pa.binary())})
         if sketch.any():
             blocks = np.minimum(sketch, 65535).astype(np.uint16).reshape(BLOCKS, -1)
             yield pa.record_batch({
                 "doc_id": pa.nulls(BLOCKS, pa.int64()), "text_key": pa.nulls(BLOCKS, pa.int64()), "n_shingles": pa.nulls(BLOCKS, pa.int64()),
-                "id": pa.nulls(BLOCKS, pa.int64()), "block": pa.array(range(BLOCKS), pa.int32()),
+                "id": pa.nulls(BLOCKS, pa.int64()), "signature": pa.nulls(BLOCKS, pa.list_(pa.int64())),
+                "block": pa.array(range(BLOCKS), pa.int32()),
                 "counts": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
-    return docs.mapInArrow(summarise, "doc_id long, text_key long, n_shingles long, id long, block int, counts binary")
+    return docs.mapInArrow(summarise, "doc_id long, text_key long, n_shingles long, id long, signature array<long>, "
+                                      "block int, counts binary")
 
 
 def _rarity(parts: DataFrame) -> np.ndarray:
@@ -204,25 +228,48 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
             .mapInArrow(compare, "a long, b long"))
 
 
-def _in_all_orders(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that can share enough tokens by every order.
+def _texts(docs: DataFrame, sets: DataFrame, ids: DataFrame) -> DataFrame:
+    """One text for each of the given sets, as ``id, text``."""
+    rows = ids.distinct().join(sets, "id").select("id", F.col("row.doc_id").alias("row_id"), F.col("row.text_key").alias("row_key"))
+    return (docs.join(rows, docs["doc_id"].eqNullSafe(rows["row_id"]) & (docs["text_key"] == rows["row_key"]))
+            .dropDuplicates(["id"]).select("id", "text"))
+
+
+def _in_all_orders(pairs: DataFrame) -> DataFrame:
+    """Distinct pairs ``(a, b)`` that share a prefix token in every order; no others are candidates.
 
     ``pairs`` holds ``a, b, token_order, left`` for each shared prefix token;
     ``left`` is how many tokens both have from there on at most.  It is largest
-    at the first shared token, and no more than that can be common.
+    at the first shared token, and no more than that can be common: ``least``
+    is the smallest such bound of all orders.
     """
-    sizes = lambda name: sets.select(F.col("id").alias(name), F.col("n_shingles").alias(f"{name}_n"))
     most = [F.max(F.when(F.col("token_order") == order, F.col("left"))).alias(f"most_{order}") for order in range(ORDERS)]
-    found = pairs.groupBy("a", "b").agg(*most)
-    # Without a shared prefix token in one of the orders, a pair is no candidate.
     least = F.least(*[F.coalesce(f"most_{order}", F.lit(0)) for order in range(ORDERS)])
-    return (found.select("a", "b", least.alias("least")).where("least > 0").join(sizes("a"), "a").join(sizes("b"), "b")
-            .where(f"{100 + percent} * least >= {percent} * (a_n + b_n)").select("a", "b"))
+    return pairs.groupBy("a", "b").agg(*most).select("a", "b", least.cast("long").alias("least")).where("least > 0")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs with the sum of their sizes, in how many bits their signatures differ, and whether they may link."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"{side}_n"),
+                                       F.col("signature").alias(f"{side}_bits")), side)
+    differing = F.zip_with("a_bits", "b_bits", lambda one, two: F.bit_count(one.bitwiseXOR(two)))
+    return (pairs.select("a", "b", "least", (F.col("a_n") + F.col("b_n")).alias("both"),
+                         F.aggregate(differing, F.lit(0), lambda total, bits: total + bits).alias("apart"))
+            .withColumn("may_link", F.expr(f"{100 + percent} * least >= {percent} * both and "
+                                           f"{100 + percent} * apart <= {100 - percent} * both")))
+
+
+def _alike() -> Column:
+    """Whether at most half of two sets' tokens seem to be in only one of them, by their signatures."""
+    half = 1 - F.exp(-F.col("both") / SIGNATURE_BITS)
+    return F.col("apart") <= SIGNATURE_BITS / 2 * half
 
 
 def _crowded(members: DataFrame) -> DataFrame:
     """Members ``(pivot, id)`` of the groups in which each has many others of another star, on average.
 
+    ``members`` are those that resemble their pivot, not all that share a token with it.
     A set in several of these groups is a member of the largest alone, so its text is sent once.
     """
     stars = members.groupBy("pivot", "star").agg(F.count("*").alias("n"))
@@ -327,21 +374,20 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     summaries = stored(_summaries(docs, words), "summaries")
     rarity = _rarity(summaries.where("block is not null").select("block", "counts"))
-    members = summaries.where("block is null").select("doc_id", "text_key", "n_shingles", "id")
+    hashed = summaries.where("block is null")
+    members = hashed.select("doc_id", "text_key", "n_shingles", "id")
     shared = stored(_shared_prefixes(docs, rarity, words, percent), "shared")
 
-    sets = stored(members.where("n_shingles > 0").groupBy("id").agg(
+    sets = stored(hashed.where("n_shingles > 0").groupBy("id").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"),
-        F.first("n_shingles").alias("n_shingles")), "sets")
-    candidates = (shared.groupBy("id").agg(F.count_distinct("token_order").alias("orders"))
-                  .where(F.col("orders") == ORDERS).select("id").join(sets, "id"))
-    rows = candidates.select("id", F.col("row.doc_id").alias("row_id"), F.col("row.text_key").alias("row_key"))
-    texts = stored(docs.join(rows, docs["doc_id"].eqNullSafe(rows["row_id"]) & (docs["text_key"] == rows["row_key"]))
-                   .dropDuplicates(["id"]).select("id", "text"), "texts")
+        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")), "sets")
 
     to_pivot = shared.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), "token_order",
                                                     F.least("left", "pivot_left").alias("left"))
-    pivot_links = stored(_links(_in_all_orders(to_pivot, sets, percent), texts, words, percent), "pivot-links")
+    pivot_pairs = stored(_compared(_in_all_orders(to_pivot), sets, percent).withColumn("is_alike", _alike())
+                         .where("may_link or is_alike"), "pivot-pairs")
+    texts = stored(_texts(docs, sets, pivot_pairs.select(F.explode(F.array("a", "b")).alias("id"))), "texts")
+    pivot_links = stored(_links(pivot_pairs.where("may_link").select("a", "b"), texts, words, percent), "pivot-links")
 
     def starred(frame: DataFrame, *links: DataFrame) -> DataFrame:
         """Rows with the node that their set is linked to, from the first links that have one, else the set itself."""
@@ -350,7 +396,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         stars = [f"star{rank}" for rank in range(len(links))]
         return frame.withColumn("star", F.coalesce(*stars, "id")).drop(*stars)
 
-    crowded = _crowded(starred(shared.select("pivot", "id").distinct().join(candidates.select("id"), "id"), pivot_links))
+    alike = pivot_pairs.where("is_alike")
+    crowded = _crowded(starred(alike.select(F.col("a").alias("pivot"), F.col("b").alias("id"))
+                               .union(alike.select("a", "a").distinct()), pivot_links))
     differences = stored(_differences(crowded, texts, words, percent), "differences")
     near = differences.where("diff is not null")
     sure_links = stored(_sure_links(near), "sure-links")
@@ -370,8 +418,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                      f"{100 + percent} * abs(a_n_diff - b_n_diff) <= {100 - percent} * (a_n_shingles + b_n_shingles)")
               .select(F.col("a_id").alias("a"), F.col("b_id").alias("b"), "token_order",
                       F.least("a_left", "b_left").alias("left")))
-    others = _in_all_orders(across, sets, percent).union(sharing).distinct()
-    other_links = stored(_links(others, texts, words, percent), "other-links")
+    # The bound on common differences already holds for pairs that share them.
+    found = (_in_all_orders(across).union(sharing.withColumn("least", F.lit(2 ** 40)))
+             .groupBy("a", "b").agg(F.min("least").alias("least")))
+    others = stored(_compared(found, sets, percent).where("may_link").select("a", "b"), "other-pairs")
+    other_texts = stored(_texts(docs, sets, others.select(F.explode(F.array("a", "b")).alias("id"))), "other-texts")
+    other_links = stored(_links(others, other_texts, words, percent), "other-links")
 
     linked = connected_components(pivot_links.union(sure_links).union(other_links))
     placed = sets.join(linked, "id", "left").withColumn("component", F.coalesce("component", "id"))

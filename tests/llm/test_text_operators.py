@@ -163,6 +163,35 @@ def test_large_groups_of_narrow_misses_match_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows.collect()} == wanted
 
 
+def test_signatures_never_differ_in_more_bits_than_sets_in_tokens():
+    random = np.random.default_rng(3)
+    sets = [np.unique(random.integers(0, 2 ** 64, size, dtype=np.uint64)) for size in (0, 1, 40, 900, 0)]
+    sets += [np.unique(np.concatenate([sets[3][50:], sets[2]])), sets[3][:-1]]
+    ranges = np.cumsum([0] + [len(s) for s in sets])
+    bits = np.array(ngram_join._signatures(np.concatenate(sets), ranges).to_pylist(), dtype=np.int64).view(np.uint64)
+    for a, one in zip(bits, sets):
+        for b, two in zip(bits, sets):
+            apart, differ = int(np.bitwise_count(a ^ b).sum()), len(np.setxor1d(one, two))
+            assert apart <= differ and (apart - differ) % 2 == 0 and (apart == differ or differ > 20)
+
+
+def test_texts_that_only_share_a_passage_are_not_sent(spark, monkeypatch):
+    stored, write = {}, ngram_join.write_step
+
+    def counted(frame, path):
+        out = write(frame, path)
+        stored[path.rsplit("/", 1)[1]] = out.count()
+        return out
+
+    monkeypatch.setattr(ngram_join, "write_step", counted)
+    # Made-up words: every two texts have a third of their words in common, and one text has a near copy.
+    texts = [(i, " ".join([*(f"s{i // 2}x{j}" for j in range(10)), *(f"w{i}x{j}" for j in range(20))])) for i in range(60)]
+    texts.append((60, texts[0][1] + " end"))
+    rows = ngram_join.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 60 for i in range(61)}
+    assert stored["texts"] + stored.get("other-texts", 0) <= 4 and stored["differences"] == 0
+
+
 def test_fingerprints_estimate_likeness(docs, nothing):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).collect()}
     order = sorted(BY_ID, reverse=True)
