@@ -28,6 +28,8 @@ from feedlens.functions.time import as_date
 LOAD = "load_id"
 LOADS = "_loads"
 LOADS_SCHEMA = "day date, load_id string, number long"
+OPEN_FILES = 200
+WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
@@ -60,13 +62,21 @@ def stage_days(df: DataFrame, path: str, day_col: str, partition_cols: list[str]
 
     ``files_per_day`` spreads each day over that many hashed shuffle
     partitions; by default rows are written where they are, so a large day is
-    written by many tasks and never funnelled into one.
+    written by many tasks and never funnelled into one.  A task keeps a file open
+    for each of its days instead of sorting all its rows by day in memory; only
+    rows of days beyond ``OPEN_FILES`` are sorted.
     """
     load = uuid.uuid4().hex
     columns = [*partition_cols, day_col]
     if files_per_day:
         df = df.repartition(*columns, F.pmod(F.xxhash64(*df.columns), F.lit(files_per_day)))
-    df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*columns).parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(WRITERS)
+    conf.set(WRITERS, str(OPEN_FILES))
+    try:
+        df.withColumn(LOAD, F.lit(load)).write.mode("append").partitionBy(*columns).parquet(path)
+    finally:
+        conf.set(WRITERS, before)
     return load
 
 

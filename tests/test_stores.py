@@ -10,6 +10,7 @@ from feedlens.operators import etl
 from feedlens.plans import etl as etl_plans
 from feedlens.plans import ingest as ingest_plans
 from feedlens.sources import ingest as ig
+from feedlens.sources import store
 from feedlens.sources.tables import FEED_ACTIONS, SEGMENT_DAILY, read_feed
 from tests.oracle import assert_same
 from tests.rows import frame
@@ -94,3 +95,20 @@ def test_segment_load_replaces_days_and_is_idempotent(spark, sf0001, tmp_path):
                                spark.read.parquet(f"{sf0001}/message_actions.parquet"),
                                "2025-03-03", "2025-03-11")
     assert len(once) == 1 + fresh.count()
+
+
+def test_a_load_keeps_files_open_instead_of_sorting(spark, tmp_path, monkeypatch):
+    days = store.days_between("2025-03-01", "2025-03-05")
+    rows = spark.createDataFrame([(i, days[i % 5]) for i in range(50)], "n long, day date")
+    seen, write = [], type(rows.write).parquet
+
+    def parquet(self, path, *args, **options):
+        seen.append(spark.conf.get(store.WRITERS))
+        return write(self, path, *args, **options)
+
+    monkeypatch.setattr(type(rows.write), "parquet", parquet)
+    before = spark.conf.get(store.WRITERS)
+    store.write_days(rows, str(tmp_path / "days"), "day", days)
+    assert int(seen[0]) >= len(days) and spark.conf.get(store.WRITERS) == before
+    assert sorted(tuple(r) for r in store.read_days(spark, str(tmp_path / "days"), rows.schema, "day").collect()) == [
+        (i, days[i % 5]) for i in range(50)]
