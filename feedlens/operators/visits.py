@@ -20,18 +20,21 @@ def events_of_both(feed: DataFrame, messages: DataFrame) -> DataFrame:
             .unionByName(messages.select("user_id", "time", F.lit(0).alias("feed_rows"), F.lit(1).alias("messages"))))
 
 
-def visits(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
+def visits(events: DataFrame, gap_minutes: int = 30, tasks: int | None = None) -> DataFrame:
     """One row per visit: ``day, user_id, started, ended, feed_rows, messages``.
 
     A visit goes on as long as the next event comes at most ``gap_minutes``
     after the one before, over midnight too; ``day`` is that of its first
     event.  ``gap_minutes`` must divide a day.  Events without a user or time
-    belong to no visit.
+    belong to no visit.  Users are dealt over ``tasks`` tasks, if given; a number
+    that grows with the events bounds what each task holds.
     """
     slots = (events.where("user_id is not null and time is not null")
              .groupBy("user_id", floor_to_minutes("time", gap_minutes).alias("slot"))
              .agg(F.min("time").alias("started"), F.max("time").alias("ended"),
                   F.sum("feed_rows").alias("feed_rows"), F.sum("messages").alias("messages")))
+    if tasks:
+        slots = slots.repartition(tasks, "user_id")
     in_time = Window.partitionBy("user_id").orderBy("slot")
     pause = F.timestamp_diff("MICROSECOND", F.lag("ended").over(in_time), F.col("started"))
     begins = F.coalesce(pause > gap_minutes * 60_000_000, F.lit(True))

@@ -13,6 +13,7 @@ from feedlens.sources.store import days_between, published_days, read_days, writ
 from feedlens.sources.tables import read_feed, read_messages
 
 GAP_MINUTES = 30
+EVENTS_PER_TASK = 1_000_000
 VISITS = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("started", T.TimestampNTZType()),
     T.StructField("ended", T.TimestampNTZType()), T.StructField("feed_rows", T.LongType()),
@@ -29,9 +30,9 @@ def visit_report(spark: SparkSession, tables_dir: str, store_path: str | None =
     """
     store = store_path or new_work_path(spark, "visits")
     events = events_of_both(read_feed(spark, tables_dir), read_messages(spark, tables_dir))
-    first, last = events.agg(F.min("time"), F.max("time")).first()
+    first, last, rows = events.agg(F.min("time"), F.max("time"), F.count("*")).first()
     days = set(days_between(first, last) if first else []) | set(published_days(spark, store))
-    write_days(visits(events, gap_minutes), store, "day", sorted(days))
+    write_days(visits(events, gap_minutes, rows // EVENTS_PER_TASK + 1), store, "day", sorted(days))
     return visits_per_day(read_days(spark, store, VISITS, "day"))
 
 

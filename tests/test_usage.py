@@ -50,6 +50,15 @@ def test_a_rerun_leaves_no_visit_twice(spark, tmp_path):
     assert read_days(spark, store, usage.VISITS, "day").count() == 1
 
 
+def test_more_events_are_dealt_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(usage, "EVENTS_PER_TASK", 2)
+    row = dict(time=NIGHT, action="view", source="ads", exp_group=1, received_at=NIGHT)
+    write_tables(spark, str(tmp_path), [row | {"user_id": i} for i in range(100)], [])
+    report = usage.visit_report(spark, str(tmp_path), str(tmp_path / "store")).collect()
+    assert [tuple(r) for r in report] == [(NIGHT.date(), 100, 100, 100, 0, 0.0)]
+    assert len(list((tmp_path / "store").rglob("day=2025-03-12/*.parquet"))) > 20
+
+
 def test_days_without_rows_are_silent(spark, tmp_path):
     row = dict(user_id=1, action="View", source="ads", exp_group=1)
     late = dt.datetime(2025, 3, 13, 5, 0, 1)
