@@ -122,6 +122,16 @@ def expand(symbols: np.ndarray, terminals: int, rules: np.ndarray) -> np.ndarray
     return symbols
 
 
+def expand_all(symbols: np.ndarray, terminals: int, rules: np.ndarray, expansions: np.ndarray) -> np.ndarray:
+    """The ids behind all symbols of a shard; each rule is spelt out once."""
+    numbers = np.arange(terminals + len(rules), dtype=np.uint32)
+    spelt = np.concatenate([numbers[:terminals], expand(numbers[terminals:], terminals, rules)])
+    n_ids = np.concatenate([np.ones(terminals, dtype=np.int64), expansions])
+    sizes = n_ids[symbols]
+    after = np.cumsum(sizes)
+    return spelt[np.repeat((np.cumsum(n_ids) - n_ids)[symbols] - after + sizes, sizes) + np.arange(sizes.sum())]
+
+
 def expand_range(symbols: np.ndarray, terminals: int, rules: np.ndarray, expansions: np.ndarray,
                  start: int, stop: int) -> np.ndarray:
     """Ids ``start`` to ``stop`` behind the symbols; only the symbols that hold them are expanded."""
@@ -219,7 +229,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                 row = batch.slice(i, 1).to_pylist()[0]
                 values = _arrays(row)
                 symbols = unpack(row["symbols"], row["width"], 0, row["n_symbols"])
-                ids = expand(symbols, row["terminals"], values["rules"]).astype("<u4")
+                ids = expand_all(symbols, row["terminals"], values["rules"], values["expansions"]).astype("<u4")
                 ends = np.cumsum(values["sizes"], dtype=np.int64)
                 begins = ends - values["sizes"]
                 yield pa.record_batch({

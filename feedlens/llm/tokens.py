@@ -21,7 +21,7 @@ from feedlens.llm.text_bytes import prefix_hashes, span_hashes, text_buffer
 
 
 KNOWN_PIECES = 2_000_000
-PIECES_PER_CALL = 2_000
+PIECES_PER_TEXT = 100
 
 
 def _visible() -> np.ndarray:
@@ -34,7 +34,10 @@ def _visible() -> np.ndarray:
 
 _VISIBLE = _visible()
 _LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
-_MARK = np.isin(np.arange(256), list(b".,;:!?"))
+_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
+# Lead bytes of two-byte Latin letters, apart from the two signs at 0xC3 0x97 and 0xC3 0xB7.
+_LATIN = np.isin(np.arange(256), [0xC3, 0xC4, 0xC5, 0xC6])
+_FOLLOWS_SPACE = frozenset(np.flatnonzero(_VISIBLE).tolist())
 
 
 class PieceStore:
@@ -76,8 +79,13 @@ class PieceStore:
         cut[offsets[:-1][full]] = True
         begins = np.flatnonzero(cut)
         ends = np.append(begins[1:], len(data))[:len(begins)]
-        hashes, first, which = np.unique(span_hashes(prefix_hashes(data), begins, ends),
-                                         return_index=True, return_inverse=True)
+        hashes = span_hashes(prefix_hashes(data), begins, ends)
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        starts = np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)]
+        which = np.empty(len(order), dtype=np.int64)
+        which[order] = np.cumsum(starts) - 1
+        hashes, first = hashes[starts], order[starts]
         if len(self.hashes) > KNOWN_PIECES:
             self.forget()
         new = ~self._known(hashes)
@@ -87,9 +95,9 @@ class PieceStore:
             numbers = np.arange(len(sizes)) + len(self.starts) - 1
             self.ids = np.concatenate([self.ids, ids])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            order = np.argsort(np.concatenate([self.hashes, hashes[new]]), kind="stable")
-            self.hashes = np.concatenate([self.hashes, hashes[new]])[order]
-            self.numbers = np.concatenate([self.numbers, numbers])[order]
+            places = np.searchsorted(self.hashes, hashes[new])
+            self.hashes = np.insert(self.hashes, places, hashes[new])
+            self.numbers = np.insert(self.numbers, places, numbers)
         piece = self.numbers[np.searchsorted(self.hashes, hashes)][which] if len(hashes) else which
         return piece, begins, ends, np.searchsorted(begins, offsets)
 
@@ -118,32 +126,35 @@ class PieceEncoder(PieceStore):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.newline = self._ids(["\n"])[0][0]
+        # A byte-level vocabulary spells every byte as one character.
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         cut = (data == 0x20) & np.append(_VISIBLE[data[1:]], False)
-        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        letter = _LETTER[data]
+        letter[1:] |= _LATIN[data[:-1]] & (data[1:] != 0x97) & (data[1:] != 0xB7)
+        cut[1:] |= _MARK[data[1:]] & letter[:-1]
         return cut
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode many plain words in one call, with newlines between them."""
-        plain = np.array([[piece.removeprefix(" ")] == piece.split() for piece in pieces])
-        words = [piece for piece, ok in zip(pieces, plain) if ok]
-        found, counts = [], []
-        for start in range(0, len(words), PIECES_PER_CALL):
-            ids = np.array(self._ids(["\n".join(words[start:start + PIECES_PER_CALL])])[0], dtype=np.uint32)
-            breaks = np.flatnonzero(ids == self.newline)
-            found.append(np.delete(ids, breaks))
-            counts.append(np.diff(breaks, prepend=-1, append=len(ids)) - 1)
-        others = self._ids([piece for piece, ok in zip(pieces, plain) if not ok])
-        found.append(np.fromiter(chain.from_iterable(others), dtype=np.uint32))
-        counts.append(np.array([len(ids) for ids in others], dtype=np.int64))
-        # Plain words come first so far; bring all pieces back into their order.
-        ids, counts = np.concatenate(found), np.concatenate(counts)
-        order = np.argsort(np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)]))
+        """Encode words that follow a space in texts of many: no token reaches from one into the next."""
+        raw = [piece.encode() for piece in pieces]
+        spaced = np.array([len(piece) > 1 and piece[0] == 0x20 and piece[1] in _FOLLOWS_SPACE for piece in raw], dtype=bool)
+        words = [piece for piece, ok in zip(pieces, spaced) if ok]
+        texts = ("".join(words[start:start + PIECES_PER_TEXT]) for start in range(0, len(words), PIECES_PER_TEXT))
+        found = np.fromiter(chain.from_iterable(self._ids([text])[0] for text in texts), dtype=np.uint32)
+        ends = np.cumsum([len(piece) for piece, ok in zip(raw, spaced) if ok], dtype=np.int64)
+        reached = np.searchsorted(np.cumsum(self.n_bytes[found]), ends, side="right")
+        others = self._ids([piece for piece, ok in zip(pieces, spaced) if not ok])
+        # These words come first so far; bring all pieces back into their order.
+        ids = np.concatenate([found, np.fromiter(chain.from_iterable(others), dtype=np.uint32)])
+        counts = np.concatenate([np.diff(reached, prepend=0), np.array([len(ids) for ids in others], dtype=np.int64)])
+        order = np.argsort(np.concatenate([np.flatnonzero(spaced), np.flatnonzero(~spaced)]))
         sizes, starts = counts[order], (np.cumsum(counts) - counts)[order]
         after = np.cumsum(sizes)
         return ids[np.repeat(starts - after + sizes, sizes) + np.arange(after[-1])], sizes

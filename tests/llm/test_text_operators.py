@@ -9,12 +9,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm import (fingerprints, mixing, ngram_join, quality, repeats, segmentation, sharding,
-                          token_archive)
+                          token_archive, tokens)
 from tests.llm.documents import SCHEMA, made_up_rows
 
 ROWS = made_up_rows()
@@ -231,11 +232,26 @@ def test_archive_gives_back_the_library_ids(spark, docs, nothing, tmp_path):
     assert token_archive.read_archive(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_a_word_is_encoded_once_whatever_signs_follow():
+    with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as file:
+        encoder = tokens.PieceEncoder(file.read())
+    # Made-up texts: every word with many endings, then any mix of signs, spaces and letters.
+    words, signs = ["maison", "é", "Straße", "it"], ["", "###", "&&&", "'s", "…", "-", "_", "),", "×÷"]
+    rng = np.random.default_rng(2)
+    odd = ["".join(rng.choice(list("aé×÷ßā '.,#-_1\n\t\u3000\u0301漢🙂"), 30)) for _ in range(500)]
+    for texts, most in ([["x"] + [f"x {word}{sign} {word}" for word in words for sign in signs], 20], [odd, None]):
+        ids, rows = encoder.encode(pa.array(texts))
+        assert most is None or len(encoder.hashes) <= most
+        for text, start, stop in zip(texts, rows, rows[1:]):
+            assert ids[start:stop].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_grammar_compresses_and_expands():
     rng = np.random.default_rng(1)
     ids = np.tile(rng.integers(0, 50, 40), 200).astype(np.uint32)
     symbols, starts, terminals, rules, expansions = token_archive.compress(ids, np.array([0, 333, 333, 4000]))
     assert len(symbols) < len(ids) / 5
+    assert token_archive.expand_all(symbols, terminals, rules, expansions).tolist() == ids.tolist()
     assert token_archive.expand(symbols, terminals, rules).tolist() == ids.tolist()
     assert token_archive.expand(symbols[starts[1]:starts[3]], terminals, rules).tolist() == ids[333:4000].tolist()
     for start, stop in ((0, 1), (17, 1234), (7999, 8000), (5, 5)):
