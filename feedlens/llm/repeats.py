@@ -41,6 +41,8 @@ LENGTH = 100
 ANCHOR = 24
 BUCKETS_PER_PARTITION = 4
 INDEX_BYTES = 1 << 20
+SEARCHED_AT_ONCE = 1 << 18
+SCANNED_AT_ONCE = 1 << 18
 
 _FOUND = "doc_id long, n_bytes long, sha256 string, start long, end long, anchor long"
 
@@ -56,7 +58,22 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Anchors of all strings of ``length`` bytes: position, row, hash, and hash of the context."""
+    """Anchors of all strings of ``length`` bytes: position, row, hash, and hashes of the context and its sides.
+
+    Rows are scanned a few at a time, as the scan takes some fifty times their memory.
+    """
+    parts, first = [], 0
+    while first < len(offsets) - 1 or not parts:
+        start = offsets[first]
+        last = max(first + 1, int(np.searchsorted(offsets, start + SCANNED_AT_ONCE, side="right")) - 1)
+        some = offsets[first:last + 1]
+        position, row, *hashes = _anchors_of_rows(data[start:some[-1]], some - start, length)
+        parts.append((position + start, row + first, *hashes))
+        first = last
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _anchors_of_rows(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     width = length - ANCHOR + 1
     none = np.zeros(0, dtype=np.int64)
     if len(data) < length:
@@ -313,7 +330,7 @@ def _compared_repeats(contexts: DataFrame, crowded: DataFrame, length: int) -> D
         size = 0
         for batch in batches:
             for row in zip(*(batch.column(c).to_pylist() for c in rows)):
-                if size > INDEX_BYTES and row[:2] != (rows["anchor"][-1], rows["block"][-1]):
+                if size > min(SEARCHED_AT_ONCE, INDEX_BYTES) and row[:2] != (rows["anchor"][-1], rows["block"][-1]):
                     yield from search(rows)
                     rows, size = {name: [] for name in rows}, 0
                 for values, value in zip(rows.values(), row):

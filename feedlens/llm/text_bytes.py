@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 
 
 SLICE_BYTES = 1 << 21
+HASHED_AT_ONCE = 1 << 16
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -56,8 +57,11 @@ def _power_table(base: int, size: int) -> np.ndarray:
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Running polynomial hash of a byte array; the input of :func:`span_hashes`."""
     out = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_MULTIPLIER, len(data)), out=out[1:])
-    return out
+    powers = _power_table(_MULTIPLIER, len(data))
+    for start in range(0, len(data), HASHED_AT_ONCE):
+        some = slice(start, start + HASHED_AT_ONCE)
+        np.multiply(_BYTE_VALUES[data[some]], powers[some], out=out[1:][some])
+    return np.cumsum(out, out=out)
 
 
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -96,6 +97,22 @@ def test_contexts_of_a_common_line_are_compared_in_small_blocks(spark, monkeypat
         assert removed[i] == (gone.sum(), hashlib.sha256(kept.encode()).hexdigest())
 
 
+def test_scanning_many_rows_takes_little_memory():
+    # Random letters stand for texts.
+    data = np.random.default_rng(4).integers(97, 123, 2_000_000).astype(np.uint8)
+    offsets = np.append(np.arange(0, len(data), 3_000), len(data))
+    repeats.find_anchors(data, offsets, 100)
+    tracemalloc.start()
+    position, row, anchor, context, _ = repeats.find_anchors(data, offsets, 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 15 * len(data)
+    for i in (0, 300, len(offsets) - 2):
+        alone = repeats.find_anchors(data[offsets[i]:offsets[i + 1]], offsets[i:i + 2] - offsets[i], 100)
+        for column, one in zip((position - offsets[row], anchor, context), (alone[0], *alone[2:4])):
+            assert column[row == i].tolist() == one.tolist()
+
+
 def test_matching_statistics_are_those_of_the_suffix_order():
     text = np.frombuffer(b"abracadabra\0abracadabrb\0banana\0", dtype=np.uint8)
     order, match = repeats.matching_statistics(text)
