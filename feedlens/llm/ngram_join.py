@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.components import connected_components
 from feedlens.llm.steps import write_step
-from feedlens.llm.text_bytes import (distinct_per_row, mix, seeded, shingles, slices, text_buffer,
-                                     word_hashes)
+from feedlens.llm.text_bytes import (distinct_per_row, mix, returns_memory, seeded, shingles, slices,
+                                     text_buffer, word_hashes)
 from feedlens.session import new_work_path
 from feedlens.sources.tables import table_path
 
@@ -77,6 +77,7 @@ def _signatures(hashes: np.ndarray, ranges: np.ndarray) -> pa.Array:
 
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
     """Per document its set's size, name and signature, and per task the sketch of token counts."""
+    @returns_memory
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, dtype=np.int64)
         for part in slices(batches):
@@ -130,6 +131,7 @@ def _shared_prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: i
     """
     buckets = BUCKETS_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    @returns_memory
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, ranges = _shingle_sets(part.column("text"), words)
@@ -173,6 +175,7 @@ def _shared_prefixes(docs: DataFrame, rarity: np.ndarray, words: int, percent: i
             "id": pa.array(member[shared]), "pivot": pa.array(np.repeat(member[starts], sizes)[shared]),
             "left": pa.array(left[shared]), "pivot_left": pa.array(np.repeat(left[starts], sizes)[shared])})
 
+    @returns_memory
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
         for batch in batches:
@@ -206,6 +209,7 @@ def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
                                             F.lit(None).cast("long").alias("b"), "text")
             .union(dealt.select("cell", F.lit(True), "a", "b", F.lit(None).cast("string"))))
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cell, sets = None, {}
         for part in slices(batches):
@@ -309,6 +313,7 @@ def _differences(members: DataFrame, texts: DataFrame, words: int, percent: int)
     rows = (members.join(_middles(members, texts, words), "pivot").join(texts, "id")
             .select("pivot", "id", "middle", "text"))
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, ranges = _shingle_sets(part.column("text"), words)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from feedlens.llm.text_bytes import slices
+from feedlens.llm.text_bytes import returns_memory, slices
 from feedlens.llm.tokens import PieceStore
 from feedlens.sources.tables import table_path
 
@@ -212,6 +212,7 @@ def segment_documents(docs: DataFrame, model_file: str, count: int = BEST) -> Da
     vocabulary = Vocabulary.load(model_file)
     changed = pa.list_(pa.list_(pa.struct({"start": pa.int32(), "length": pa.int32(), "ids": pa.list_(pa.int32())})))
 
+    @returns_memory
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = _kept_segmenter(vocabulary)
         searched: dict[str, list[tuple[float, list[int]]]] = {}
@@ -250,6 +251,7 @@ def segment_documents(docs: DataFrame, model_file: str, count: int = BEST) -> Da
             yield pa.record_batch([part.column("doc_id"), *(pa.array(column, kind) for column, kind in zip(
                 zip(*out), (pa.binary(), pa.int64(), pa.list_(pa.float64()), changed, pa.bool_())))],
                 names=["doc_id", "ids", "n_tokens", "scores", "changes", "is_exact"])
+        segmenter.forget()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         segment, "doc_id long, ids binary, n_tokens long, scores array<double>, "
@@ -260,7 +262,7 @@ _kept: list[Segmenter] = []
 
 
 def _kept_segmenter(vocabulary: Vocabulary) -> Segmenter:
-    """The worker's segmenter, with the words of its earlier tasks."""
+    """The worker's segmenter: its vocabulary stays for later tasks, the words of a task do not."""
     if not _kept or _kept[0].vocabulary.pieces != vocabulary.pieces:
         _kept[:] = [Segmenter(vocabulary)]
     return _kept[0]

@@ -8,7 +8,9 @@ the number of rows in a batch; a longer document is a slice of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -95,6 +97,26 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             start = stop
 
 
+def returns_memory(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """Let a task's function give freed memory back to the system when it ends.
+
+    Python workers live on for later tasks.  Their allocators otherwise keep what
+    the largest task so far needed, beside all that later jobs need.
+    """
+    @functools.wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            # NumPy's arrays come from the C library, which only glibc can be asked to trim.
+            trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+            if trim:
+                trim(ctypes.c_size_t(0))
+
+    return run
+
+
 def is_space() -> np.ndarray:
     """Which byte values separate words: the space and the controls 9 to 13."""
     table = np.zeros(256, dtype=bool)

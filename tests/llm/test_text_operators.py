@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import ctypes
 import hashlib
 import os
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from feedlens.llm import (fingerprints, mixing, ngram_join, quality, repeats, segmentation, sharding,
-                          token_archive, tokens)
+                          text_bytes, token_archive, tokens)
 from tests.llm.documents import SCHEMA, made_up_rows
 
 ROWS = made_up_rows()
@@ -298,6 +301,38 @@ def test_segmentation_is_exact_and_ordered(docs, nothing):
     assert segmentation.segment_documents(nothing, file).count() == 0
 
 
+def test_workers_keep_no_words_of_segmented_texts(spark, docs):
+    segmentation.segment_documents(docs, f"{TOKENIZERS}/piece_bpe_32k.model").collect()
+
+    def look(batches):
+        for _ in batches:
+            pass
+        time.sleep(0.02)
+        yield pa.record_batch({"segmenters": pa.array([len(segmentation._kept)]),
+                               "words": pa.array([sum(len(kept.hashes) for kept in segmentation._kept)])})
+
+    # Idle workers take turns, so these tasks reach all of them.
+    seen = spark.range(0, 64, 1, 64).mapInArrow(look, "segmenters long, words long").collect()
+    assert max(row.segmenters for row in seen) == 1 and max(row.words for row in seen) == 0
+
+
+@pytest.mark.skipif(not hasattr(ctypes.pythonapi, "malloc_trim"), reason="only glibc gives memory back on request")
+def test_tasks_give_freed_memory_back():
+    def resident() -> int:
+        return int(Path("/proc/self/statm").read_text().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    left = []
+
+    def task(batches):
+        blocks = [b"x" * 3000 for _ in range(60_000)]
+        left.extend(blocks[::1000])
+        yield from batches
+
+    before = resident()
+    assert list(text_bytes.returns_memory(task)(iter([1, 2]))) == [1, 2]
+    assert resident() - before < 60_000_000
+
+
 def test_all_of_the_best_segmentations_are_given(docs):
     file = f"{TOKENIZERS}/piece_bpe_32k.model"
     segmenter = segmentation.Segmenter(segmentation.Vocabulary.load(file))
